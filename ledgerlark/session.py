@@ -66,3 +66,33 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Steps that run Python on executors (page walkers, workbook decoding)
+    reference functions of this package. The package is zipped once per
+    SparkContext into the work root and added with ``addPyFile``, which
+    distributes it to every executor; where the package is already installed
+    on the cluster this is harmless."""
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{work_root(spark)}/ledgerlark-{uuid.uuid4().hex[:8]}.zip"
+    local = target if "://" not in target else tempfile.mktemp(suffix=".zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(pkg_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for fn in filenames:
+                if fn.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, fn)
+                    zf.write(full, os.path.join("ledgerlark", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(id(sc))
