@@ -12,6 +12,7 @@ from ledgerlark.functions.numbers import (
     finite_or_null,
     grouped_integer,
     grouped_integer_text,
+    integer_text_ok,
     is_null_or_zero_text,
     lenient_number,
     strict_double,
@@ -36,6 +37,7 @@ __all__ = [
     "finite_or_null",
     "grouped_integer",
     "grouped_integer_text",
+    "integer_text_ok",
     "hash_key",
     "is_null_or_zero_text",
     "last_token",

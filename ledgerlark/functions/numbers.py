@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlark.functions.text import _EDGE_SPACE, _col
+from ledgerlark.functions.text import UNICODE_SPACES, _col
 
 AMOUNT_LIMIT = 10**15
 
@@ -19,42 +19,40 @@ _FLOAT_RE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def grouped_integer_text(c: Column | str) -> Column:
-    """Digits of a grouped integer such as ``1.234.567``, ``1,234,567`` or
-    ``-1 234 567``: the text is trimmed, every space, dot and comma deleted,
-    and what remains must be an optional minus then ASCII digits. Returns the
-    canonical text (leading zeros removed) or null."""
-    raw = F.regexp_replace(F.regexp_replace(_col(c), _EDGE_SPACE, ""), r"[ .,]", "")
-    ok = raw.rlike(r"\A-?[0-9]+\z")
-    sign = F.when(raw.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.regexp_replace(raw, "^-", ""), "^0+(?=[0-9])", "")
-    signed = F.when(digits == "0", F.lit("0")).otherwise(F.concat(sign, digits))
-    return F.when(ok, signed)
+    """Cleaned text of a grouped integer such as ``1.234.567``, ``1,234,567``
+    or ``-1 234 567``: white space at the ends and every space, dot and comma
+    are deleted in one pass. Use ``integer_text_ok`` to test the result."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$|[ .,]", "")
+
+
+def integer_text_ok(t: Column) -> Column:
+    """True when cleaned text is an optional minus then ASCII digits."""
+    return t.rlike(r"\A-?[0-9]+\z")
 
 
 def is_null_or_zero_text(t: Column) -> Column:
-    """For the output of ``grouped_integer_text``: null, or zero."""
-    return t.isNull() | (t == "0")
+    """For cleaned text: not an integer (so null), or zero."""
+    return F.coalesce(~integer_text_ok(t) | t.rlike(r"\A-?0+\z"), F.lit(True))
 
 
 def grouped_integer(c: Column | str) -> Column:
-    """``grouped_integer_text`` as decimal(38,0); null when it has more than 38 digits."""
+    """The grouped integer as decimal(38,0); null when it is not an integer
+    or does not fit 38 digits."""
     t = grouped_integer_text(c)
-    n_digits = F.length(F.regexp_replace(t, "^-", ""))
-    return F.when(n_digits <= 38, t.try_cast("decimal(38,0)"))
+    return F.when(integer_text_ok(t), t.try_cast("decimal(38,0)"))
 
 
 def bounded_amount(t: Column) -> Column:
-    """Decimal amount from canonical integer text, null above 1e15 in magnitude
-    (exactly 1e15 stays)."""
-    n_digits = F.length(F.regexp_replace(t, "^-", ""))
-    v = t.try_cast("decimal(38,0)")
-    return F.when((n_digits <= 16) & (F.abs(v) <= F.lit(AMOUNT_LIMIT).cast("decimal(38,0)")), v)
+    """Decimal amount from cleaned integer text, null when not an integer or
+    above 1e15 in magnitude (exactly 1e15 stays)."""
+    v = F.when(integer_text_ok(t), t.try_cast("decimal(38,0)"))
+    return F.when(F.abs(v) <= F.lit(AMOUNT_LIMIT).cast("decimal(38,0)"), v)
 
 
 def strip_commas(c: Column | str) -> Column:
     """Delete commas and trim; empty input gives null, blank gives empty text."""
     x = _col(c)
-    return F.when(x.isNotNull() & (x != ""), F.regexp_replace(F.regexp_replace(x, ",", ""), _EDGE_SPACE, ""))
+    return F.when(x.isNotNull() & (x != ""), F.trim(F.translate(x, ",", ""), F.lit(UNICODE_SPACES)))
 
 
 def decimal_text(t: Column) -> Column:
@@ -65,8 +63,7 @@ def decimal_text(t: Column) -> Column:
 def strict_double(c: Column | str, delete: str = ",") -> Column:
     """Delete the given characters, trim, and read a double when the text is a
     number; null otherwise. Callers decide whether null is a reject."""
-    t = F.regexp_replace(_col(c), "[" + "".join("\\" + ch for ch in delete) + "]", "")
-    t = F.regexp_replace(t, _EDGE_SPACE, "")
+    t = F.trim(F.translate(_col(c), delete, ""), F.lit(UNICODE_SPACES))
     return F.when(t.rlike(_FLOAT_RE), t.try_cast("double"))
 
 

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware whitespace at either end; plain ``trim`` keeps tabs and
-# non-breaking spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form
+# feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_SPACES = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -15,8 +21,9 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str, blank_to_null: bool = False) -> Column:
-    """Strip Unicode whitespace from both ends; optionally turn blank into null."""
-    out = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Strip Unicode whitespace from both ends; optionally turn blank into null.
+    Plain ``trim`` keeps tabs and no-break spaces, so the set is explicit."""
+    out = F.trim(_col(c), F.lit(UNICODE_SPACES))
     if blank_to_null:
         out = F.when(out != "", out)
     return out
@@ -40,7 +47,7 @@ def contains_markers(cells: Column | str, markers: list[str]) -> Column:
 
 def last_token(c: Column | str) -> Column:
     """Last whitespace-separated word; null when the text holds no word."""
-    words = F.split(F.regexp_replace(_col(c), _EDGE_SPACE, ""), r"(?U)\s+")
+    words = F.split(clean_text(c), r"(?U)\s+")
     last = F.element_at(words, -1)
     return F.when(last != "", last)
 

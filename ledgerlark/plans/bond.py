@@ -58,11 +58,11 @@ def _reason():
     return F.when(F.col("name") == "", F.lit("empty_name")).when(bad, F.lit("bad_number"))
 
 
-def quotes(pages: DataFrame) -> DataFrame:
+def quotes(pages: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Bond quotes; rows with an empty name or an unparseable number are left
     out (see ``rejects``). The id joins country (``None`` when missing), name,
     tenor and time with pipes."""
-    rows = candidate_rows(pages).where(_reason().isNull())
+    rows = (candidate_rows(pages) if candidates is None else candidates).where(_reason().isNull())
     tenor = last_token("name")
     return rows.select(
         "doc_idx",
@@ -79,12 +79,13 @@ def quotes(pages: DataFrame) -> DataFrame:
     )
 
 
-def rejects(pages: DataFrame) -> DataFrame:
+def rejects(pages: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Pages not fetched with 200, and rows that cannot be parsed."""
     bad_pages = pages.where(F.col("status") != 200).select(
         "doc_idx", F.lit(None).cast("int").alias("table_pos"), F.lit(None).cast("int").alias("row_pos"), F.lit("http_status").alias("reason")
     )
-    bad_rows = candidate_rows(pages).select("doc_idx", "table_pos", "row_pos", _reason().alias("reason")).where(F.col("reason").isNotNull())
+    cands = candidate_rows(pages) if candidates is None else candidates
+    bad_rows = cands.select("doc_idx", "table_pos", "row_pos", _reason().alias("reason")).where(F.col("reason").isNotNull())
     return bad_pages.unionByName(bad_rows)
 
 
@@ -103,7 +104,11 @@ class BondLoad:
         self.spark, self.wh = spark, warehouse
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        return append_new(self.wh, staging_rows(quotes(pages), run_ts), "staging", "bond", ["id"], BOND_SCHEMA)
+        """Quarantine bad pages and rows and append unseen quotes to staging;
+        each page is parsed once."""
+        cands = candidate_rows(pages).checkpoint()
+        self.wh.append(rejects(pages, cands), "quarantine", "bond_rows")
+        return append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "bond", ["id"], BOND_SCHEMA)
 
     def sync(self) -> DataFrame:
         staging = self.wh.read("staging", "bond", BOND_SCHEMA)
@@ -112,7 +117,6 @@ class BondLoad:
         return self.spark.read.schema(BOND_SCHEMA).parquet(f"{self.wh.path('atomic', 'bond')}/v={v}")
 
     def run(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        self.wh.append(rejects(pages), "quarantine", "bond_rows")
         self.stage(pages, run_ts)
         return self.sync()
 
@@ -170,7 +174,6 @@ def bond_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bond_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     load = BondLoad(spark, fresh_warehouse(spark, "bond-load", warehouse_root))
-    load.wh.append(rejects(_pages(spark, data_dir)), "quarantine", "bond_rows")
     return load.stage(_pages(spark, data_dir), run_ts)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.functions import decimal_text, md5_concat
-from ledgerlark.functions.text import _EDGE_SPACE
+from ledgerlark.functions.text import UNICODE_SPACES
 from ledgerlark.operators import change_counts, dedup_first, mirror, pair_rows
 from ledgerlark.operators.merge import _action
 from ledgerlark.plans.common import append_new, approx_rank_quantiles, fresh_warehouse, ts_lit
@@ -40,7 +40,7 @@ def candidate_rows(pages: DataFrame) -> DataFrame:
     rows = extract_rows(pages, "body", gold_table_rows, GOLD_ROW_FIELDS, ["doc_idx", "request_date", "fetched_at"])
     rows = rows.dropDuplicates(["doc_idx", "pos"])
     for out, src in TEXTS.items():
-        t = F.regexp_replace(F.regexp_replace(F.col(src), ",", ""), _EDGE_SPACE, "")
+        t = F.trim(F.translate(F.col(src), ",", ""), F.lit(UNICODE_SPACES))
         state = F.when(F.col(src).isNull() | (t == ""), F.lit("empty")).when(decimal_text(t), F.lit("number")).otherwise(F.lit("bad"))
         rows = rows.withColumn(f"{out}_state", state).withColumn(out, F.when(state == "number", t.try_cast(PRICE)))
     return rows
@@ -61,10 +61,11 @@ def _any_state(value: str):
     return cond
 
 
-def quotes(pages: DataFrame) -> DataFrame:
+def quotes(pages: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Gold quotes; rows with a missing price span or a price that is not a
-    number are left out (see ``rejects``). An empty price is null."""
-    rows = candidate_rows(pages)
+    number are left out (see ``rejects``). An empty price is null. Pass
+    ``candidates`` to reuse rows already extracted from ``pages``."""
+    rows = candidate_rows(pages) if candidates is None else candidates
     rows = rows.withColumn("_reason", _reason(rows))
     rows = rows.where(F.col("_reason").isNull() | (F.col("_reason") == "missing_value"))
     return rows.select(
@@ -78,9 +79,9 @@ def quotes(pages: DataFrame) -> DataFrame:
     )
 
 
-def rejects(pages: DataFrame) -> DataFrame:
+def rejects(pages: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Table rows that cannot become complete quotes, with the reason."""
-    rows = candidate_rows(pages)
+    rows = candidate_rows(pages) if candidates is None else candidates
     return rows.select("doc_idx", "pos", _reason(rows).alias("reason")).where(F.col("reason").isNotNull())
 
 
@@ -108,7 +109,11 @@ class GoldLoad:
         self.spark, self.wh = spark, warehouse
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        return append_new(self.wh, staging_rows(quotes(pages), run_ts), "staging", "gold", ["id"], GOLD_SCHEMA)
+        """Quarantine unusable rows and append unseen quotes to staging; each
+        page is parsed once."""
+        cands = candidate_rows(pages).checkpoint()
+        self.wh.append(rejects(pages, cands), "quarantine", "gold_rows")
+        return append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "gold", ["id"], GOLD_SCHEMA)
 
     def sync(self, run_ts: datetime) -> DataFrame:
         staging = self.wh.read("staging", "gold", GOLD_SCHEMA)
@@ -117,7 +122,6 @@ class GoldLoad:
         return self.spark.read.schema(GOLD_SCHEMA).parquet(f"{self.wh.path('atomic', 'gold')}/v={v}")
 
     def run(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        self.wh.append(rejects(pages), "quarantine", "gold_rows")
         self.stage(pages, run_ts)
         return self.sync(run_ts)
 
@@ -138,7 +142,6 @@ def gold_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     """Staging rows added by one load of the stored pages."""
     load = GoldLoad(spark, fresh_warehouse(spark, "gold-load", warehouse_root))
-    load.wh.append(rejects(_pages(spark, data_dir)), "quarantine", "gold_rows")
     return load.stage(_pages(spark, data_dir), run_ts)
 
 

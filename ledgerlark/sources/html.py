@@ -148,7 +148,14 @@ def extract_rows(
             yield pd.DataFrame(cols, columns=keep + names)
 
     ship_package(df.sparkSession)
-    return df.select(*keep, body_col).mapInPandas(run, out_schema)
+    pages = df.select(*keep, body_col)
+    # Parsing is the costly step. A page table stored as a few large files
+    # would be parsed by a few tasks, so spread the pages out first; tables
+    # that already arrive in many partitions are parsed where they lie.
+    width = df.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < width:
+        pages = pages.repartition(width)
+    return pages.mapInPandas(run, out_schema)
 
 
 # ------------------------------------------------------------------ walkers

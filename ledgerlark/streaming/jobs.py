@@ -77,7 +77,6 @@ def gold_quote_stream(spark, source, wh: Warehouse, checkpoint: str, clock=None,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ts = stamps.stamp(batch_id)
-        wh.append(gold.rejects(batch), "quarantine", "gold_rows")
         load.stage(batch, ts)
         load.sync(ts)
 
@@ -93,7 +92,6 @@ def bond_quote_stream(spark, source, wh: Warehouse, checkpoint: str, clock=None,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ts = stamps.stamp(batch_id)
-        wh.append(bond.rejects(batch), "quarantine", "bond_rows")
         load.stage(batch, ts)
         load.sync()
 
