@@ -26,7 +26,9 @@ from ledgerlark.functions import (
     grouped_integer_text,
     hash_key,
     is_null_or_zero_text,
+    lenient_number,
     period_from_name,
+    period_text_from_name,
 )
 from ledgerlark.operators import dedup_first, dedup_latest, insert_if_absent, soft_delete_merge
 from ledgerlark.session import REPLAY_RUN_TS, fresh_folder
@@ -246,6 +248,43 @@ def ledger_orphans(drive_files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ upload flow
+# Field names of an upload's JSON records, in output order.
+UPLOAD_JSON_FIELDS = ["Period", "ma_cod", "Cuối kỳ", "Đầu kỳ", "Chi tiêu", "SourceName", "ReportType"]
+
+
+def upload_records(sheet_rows: DataFrame) -> DataFrame:
+    """Normalised rows of uploaded workbooks, read from each file's first
+    sheet below the row holding the exact marker. Unlike the batch load it
+    keeps non-digit codes, zero amounts, repeated codes and files without a
+    period; only rows without a code are dropped. Amounts lose commas and
+    spaces and are read as numbers (the dot is a decimal point); text that is
+    not a number gives null. A file without the marker gives no rows."""
+    first = sheet_rows.where(F.col("sheet_idx") == 0)
+    headers = upload_header_rows(first).where(F.col("header_row").isNotNull())
+    body = first.join(headers, on="file_id").where(F.col("row_idx") > F.col("header_row"))
+    code = F.get(F.col("cells"), 1)
+    return body.where(code.isNotNull()).select(
+        "file_id",
+        "row_idx",
+        period_text_from_name("source_name").alias("period"),
+        code.alias("ma_cod"),
+        lenient_number(F.get(F.col("cells"), 2)).alias("cuoi_ky"),
+        lenient_number(F.get(F.col("cells"), 3)).alias("dau_ky"),
+        F.get(F.col("cells"), 0).alias("chi_tieu"),
+        F.col("source_name"),
+        F.lit(REPORT_TYPE).alias("report_type"),
+    )
+
+
+def upload_json(records: DataFrame) -> DataFrame:
+    """One JSON object per upload row under the API's field names; nulls are
+    written as ``null``, never dropped."""
+    cols = ["period", "ma_cod", "cuoi_ky", "dau_ky", "chi_tieu", "source_name", "report_type"]
+    fields = [F.col(c).alias(n) for c, n in zip(cols, UPLOAD_JSON_FIELDS)]
+    return records.select("file_id", "row_idx", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))
+
+
 # ---------------------------------------------------------------- loading
 def landing_rows(lines: DataFrame, files: DataFrame, run_ts: datetime) -> DataFrame:
     """One landing row per ``unique_id``: the first in file order (modified
@@ -422,6 +461,11 @@ def balance_upload_header_rows_job(spark: SparkSession, data_dir: str) -> DataFr
     return upload_header_rows(read_table(spark, data_dir, "sheet_rows", ["file_id", "sheet_idx", "row_idx", "cells"]))
 
 
+def balance_upload_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook normalised as the upload flow does."""
+    return upload_records(_grid(spark, data_dir))
+
+
 def balance_file_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_listing(read_table(spark, data_dir, "drive_files"))
 
