@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.plans.rates import parsed_documents
+from ledgerlark.plans.rates import parsed_documents, usable_document
 from ledgerlark.functions import feed_date
 from ledgerlark.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def late_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("listing").alias("source"), F.col("fetch_id").alias("id"), F.col("crawl_date").alias("data_date"), "fetched_at"
     )
     docs = parsed_documents(read_table(spark, data_dir, "rate_docs"))
-    rate = docs.where(F.col("obj").isNotNull()).select(
+    rate = docs.where(usable_document()).select(
         F.lit("rate").alias("source"), F.col("doc_idx").alias("id"), feed_date(F.col("doc.time_last_update_utc")).alias("data_date"), "fetched_at"
     ).where(F.col("data_date").isNotNull())
     allf = gold.unionByName(listing).unionByName(rate).dropDuplicates(["source", "id"])

@@ -52,7 +52,8 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _usable():
+def usable_document():
+    """A JSON object with text base code and update times and a rate object."""
     doc = F.col("doc")
     return (
         F.col("obj").isNotNull()
@@ -81,7 +82,7 @@ def _rate_entries():
 
 def rate_rows(docs: DataFrame) -> DataFrame:
     """One row per currency of every usable document, header fields repeated."""
-    p = parsed_documents(docs).where(_usable())
+    p = parsed_documents(docs).where(usable_document())
     x = p.select("doc_idx", "fetched_at", "doc", F.posexplode(_rate_entries()).alias("pos", "e"))
     date_key = feed_date(F.col("doc.time_last_update_utc"))
     return x.select(
@@ -100,7 +101,7 @@ def rate_rows(docs: DataFrame) -> DataFrame:
 
 def doc_errors(docs: DataFrame) -> DataFrame:
     """Documents that give no rates, with the reason."""
-    p = parsed_documents(docs).where(~_usable())
+    p = parsed_documents(docs).where(~usable_document())
     reason = (
         F.when(F.col("obj").isNull(), F.lit("malformed_json"))
         .when(F.col("doc.result") == "error", F.lit("error_result"))
