@@ -402,7 +402,8 @@ class BalanceLoad:
         todo = new_files(file_listing(drive_files), self.ledger()).checkpoint()
         lines = lines_of_files(sheet_rows, todo)
         stored = self.wh.read("landing", "balance_lines", LANDING_SCHEMA)
-        added = insert_if_absent(landing_rows(lines, todo, run_ts), stored, ["unique_id"]).checkpoint()
+        batch = landing_rows(lines, todo, run_ts).checkpoint()
+        added = insert_if_absent(batch, stored, ["unique_id"]).checkpoint()
         self.wh.append(added, "landing", "balance_lines")
         self.wh.append(ledger_entries(todo, run_ts), "meta", "file_ledger")
         return added
@@ -411,7 +412,8 @@ class BalanceLoad:
         """Stage the latest row per key of the newly landed rows; returns the
         staging rows added. Keys already staged keep their stored row."""
         stored = self.wh.read("staging", "balance_lines", STAGING_SCHEMA)
-        added = insert_if_absent(staging_rows(landed), stored, ["row_id"]).checkpoint()
+        batch = staging_rows(landed).checkpoint()
+        added = insert_if_absent(batch, stored, ["row_id"]).checkpoint()
         self.wh.append(added, "staging", "balance_lines")
         return added
 

@@ -25,7 +25,8 @@ def append_new(wh: Warehouse, rows: DataFrame, layer: str, table: str, key: list
     from ledgerlark.operators import insert_if_absent
 
     stored = wh.read(layer, table, schema)
-    added = insert_if_absent(rows.select(*schema.names), stored, key).checkpoint()
+    batch = rows.select(*schema.names).checkpoint()
+    added = insert_if_absent(batch, stored, key).checkpoint()
     wh.append(added, layer, table)
     return added
 
