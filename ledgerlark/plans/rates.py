@@ -47,6 +47,7 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
         "doc_idx",
         "fetched_at",
         "status",
+        "body",
         F.from_json("body", "map<string,string>").alias("obj"),
         F.from_json("body", DOC_SCHEMA).alias("doc"),
     )
@@ -102,8 +103,9 @@ def rate_rows(docs: DataFrame) -> DataFrame:
 def doc_errors(docs: DataFrame) -> DataFrame:
     """Documents that give no rates, with the reason."""
     p = parsed_documents(docs).where(~usable_document())
+    is_json = F.col("obj").isNotNull() | F.get_json_object("body", "$").isNotNull()
     reason = (
-        F.when(F.col("obj").isNull(), F.lit("malformed_json"))
+        F.when(~is_json, F.lit("malformed_json"))
         .when(F.col("doc.result") == "error", F.lit("error_result"))
         .otherwise(F.lit("missing_field"))
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlark.plans import balance, balance_sql, fetches, reports, reports_sql
+from ledgerlark.plans import balance, balance_sql, fetches, rates, rates_sql, reports, reports_sql
 from tests.frames import assert_same
 
 CASES = [
@@ -27,6 +27,16 @@ CASES = [
     (reports.balance_star_job, reports_sql.BALANCE_STAR_SQL),
     (reports.balance_restatements_job, reports_sql.BALANCE_RESTATEMENTS_SQL),
     (fetches.fetch_status_report_job, reports_sql.FETCH_STATUS_REPORT_SQL),
+    (fetches.late_fetch_report_job, rates_sql.LATE_FETCH_REPORT_SQL),
+    (rates.rate_rows_job, rates_sql.RATE_ROWS_SQL),
+    (rates.rate_doc_errors_job, rates_sql.RATE_DOC_ERRORS_SQL),
+    (rates.rate_staging_load_job, rates_sql.RATE_STAGING_LOAD_SQL),
+    (rates.exchange_rate_load_job, rates_sql.EXCHANGE_RATE_LOAD_SQL),
+    (rates.rate_load_counts_job, rates_sql.RATE_LOAD_COUNTS_SQL),
+    (rates.rate_vnd_cross_job, rates_sql.RATE_VND_CROSS_SQL),
+    (rates.rate_daily_change_job, rates_sql.RATE_DAILY_CHANGE_SQL),
+    (rates.rate_coverage_gaps_job, rates_sql.RATE_COVERAGE_GAPS_SQL),
+    (rates.rate_consistency_check_job, rates_sql.RATE_CONSISTENCY_CHECK_SQL),
 ]
 
 
