@@ -32,7 +32,7 @@ from ledgerlark.functions import (
 )
 from ledgerlark.operators import dedup_first, dedup_latest, insert_if_absent, soft_delete_merge
 from ledgerlark.session import REPLAY_RUN_TS, fresh_folder
-from ledgerlark.sources.tables import Warehouse, read_table
+from ledgerlark.sources.tables import Warehouse, read_table, spread
 
 # Header markers of a balance sheet ("indicator", "code", "closing amount"),
 # matched in lowercase.
@@ -440,7 +440,7 @@ def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS)
+    return spread(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS))
 
 
 def balance_header_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,14 +500,14 @@ def _load(spark: SparkSession, data_dir: str, warehouse_root: str | None) -> Bal
 def balance_landing_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     """Landing rows added by one load of the folder's new workbooks."""
     job = _load(spark, data_dir, warehouse_root)
-    files, grid = _inputs(spark, data_dir, "drive_files", "sheet_rows")
+    files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
     return job.land(files, grid, run_ts)
 
 
 def balance_ledger_record_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     """The file ledger after one load: prior entries plus the new files."""
     job = _load(spark, data_dir, warehouse_root)
-    files, grid = _inputs(spark, data_dir, "drive_files", "sheet_rows")
+    files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
     job.land(files, grid, run_ts)
     return job.ledger()
 
@@ -515,14 +515,14 @@ def balance_ledger_record_job(spark: SparkSession, data_dir: str, run_ts: dateti
 def balance_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     """Staging rows added by one load."""
     job = _load(spark, data_dir, warehouse_root)
-    files, grid = _inputs(spark, data_dir, "drive_files", "sheet_rows")
+    files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
     return job.stage(job.land(files, grid, run_ts))
 
 
 def balance_sheet_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     """The whole load; returns the next fact."""
     job = _load(spark, data_dir, warehouse_root)
-    files, grid = _inputs(spark, data_dir, "drive_files", "sheet_rows")
+    files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
     return job.run(files, grid, run_ts)
 
 
@@ -534,7 +534,7 @@ def balance_fact_merge_job(spark: SparkSession, data_dir: str, run_ts: datetime
 def fact_change_counts_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS) -> DataFrame:
     """What one fact merge did, counted per action."""
     job = _load(spark, data_dir, None)
-    files, grid = _inputs(spark, data_dir, "drive_files", "sheet_rows")
+    files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
     staged = job.stage(job.land(files, grid, run_ts))
     merged = fact_merge(staged, job.fact(), run_ts, with_action=True)
     return merged.groupBy("action").agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.plans.balance import GRID_COLUMNS, balance_lines, sheet_body
 from ledgerlark.plans.common import approx_rank_quantiles
-from ledgerlark.sources.tables import read_table
+from ledgerlark.sources.tables import read_table, spread
 
 DEFAULT_COMPANY = "company"
 
@@ -154,7 +154,7 @@ def dedup_parent(x: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- jobs over a data folder
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balance_lines(sheet_body(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS)))
+    return balance_lines(sheet_body(spread(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS))))
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ledgerlark.session import ship_package
+from ledgerlark.sources.tables import spread
 
 VOID_ELEMENTS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
@@ -148,14 +149,9 @@ def extract_rows(
             yield pd.DataFrame(cols, columns=keep + names)
 
     ship_package(df.sparkSession)
-    pages = df.select(*keep, body_col)
-    # Parsing is the costly step. A page table stored as a few large files
-    # would be parsed by a few tasks, so spread the pages out first; tables
-    # that already arrive in many partitions are parsed where they lie.
-    width = df.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < width:
-        pages = pages.repartition(width)
-    return pages.mapInPandas(run, out_schema)
+    # Parsing is the costly step: pages stored as a few large files are
+    # spread out first; pages that arrive in many partitions parse in place.
+    return spread(df.select(*keep, body_col)).mapInPandas(run, out_schema)
 
 
 # ------------------------------------------------------------------ walkers

@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster has cores.
+
+    A table stored as a few large files is scanned by a few tasks, which then
+    do all the per-row work. Tables already read in many partitions (the
+    normal case for large inputs) are returned untouched, so this never adds
+    a shuffle at scale."""
+    width = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < width:
+        return df.repartition(width)
+    return df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
