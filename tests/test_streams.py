@@ -70,3 +70,46 @@ def test_batch_stamps_are_stable(spark):
     assert s.stamp(0) == dt.datetime(2025, 1, 1)
     assert s.stamp(0) == dt.datetime(2025, 1, 1)
     assert s.stamp(1) == dt.datetime(2025, 1, 2)
+
+
+def test_listing_stream_waits_for_first_pages(spark, sf001):
+    from ledgerlark.plans import listing
+    from ledgerlark.streaming import listing_page_stream
+
+    folder = tempfile.mkdtemp(prefix="listing-in-")
+    t = pq.read_table(f"{sf001}/listing_pages.parquet").to_pandas()
+    t = t.sort_values(["crawl_date", "page"], ascending=[True, False])
+    import pyarrow as pa
+
+    # later pages of every crawl arrive one file ahead of the first pages
+    first, rest = t[t["page"] == 1], t[t["page"] != 1]
+    batches = [rest.iloc[: len(rest) // 2], first.iloc[: len(first) // 2], rest.iloc[len(rest) // 2 :], first.iloc[len(first) // 2 :]]
+    schema = pq.read_schema(f"{sf001}/listing_pages.parquet")
+    for i, b in enumerate(batches):
+        pq.write_table(pa.Table.from_pandas(b, schema=schema, preserve_index=False), os.path.join(folder, f"pages-{i:03d}.parquet"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="listing-wh-"))
+    out = listing_page_stream(spark, Source(folder, "pages-*.parquet"), wh, os.path.join(wh.root, "_cp"), max_files_per_trigger=1)
+    expected = listing.listing_staging_load_job(spark, sf001)
+    cols = ["news_id", "report_type", "title", "date_publish", "link"]
+    assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_balance_file_stream_restart(spark, sf001):
+    from ledgerlark.plans import balance
+    from ledgerlark.streaming import balance_file_stream
+
+    folder = tempfile.mkdtemp(prefix="drive-in-")
+    parts = _split(f"{sf001}/drive_files.parquet", folder, "modified_time", 3, "files")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="drive-wh-"))
+    cp = os.path.join(wh.root, "_cp")
+    grid = read_table(spark, sf001, "sheet_rows", balance.GRID_COLUMNS)
+    ledger = read_table(spark, sf001, "file_ledger")
+    os.rename(*parts[0])
+    balance_file_stream(spark, Source(folder, "files-*.parquet"), grid, wh, cp, ledger_seed=ledger)
+    for tmp, final in parts[1:]:
+        os.rename(tmp, final)
+    out = balance_file_stream(spark, Source(folder, "files-*.parquet"), grid, wh, cp, ledger_seed=ledger, max_files_per_trigger=1)
+    expected = balance.balance_landing_load_job(spark, sf001)
+    _compare(out, expected, {"created_date"})
+    ledger_rows = wh.read("meta", "file_ledger", balance.LEDGER_SCHEMA)
+    assert ledger_rows.count() == balance.balance_new_files_job(spark, sf001).count()
