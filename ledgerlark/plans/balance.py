@@ -399,11 +399,11 @@ class BalanceLoad:
     def land(self, drive_files: DataFrame, sheet_rows: DataFrame, run_ts: datetime) -> DataFrame:
         """Land new workbooks; returns the landing rows added (materialised)."""
         self.wh.create("meta", "file_ledger", LEDGER_SCHEMA)
-        todo = new_files(file_listing(drive_files), self.ledger()).checkpoint()
+        todo = self.wh.materialize(new_files(file_listing(drive_files), self.ledger()), "new-files")
         lines = lines_of_files(sheet_rows, todo)
         stored = self.wh.read("landing", "balance_lines", LANDING_SCHEMA)
-        batch = landing_rows(lines, todo, run_ts).checkpoint()
-        added = insert_if_absent(batch, stored, ["unique_id"]).checkpoint()
+        batch = self.wh.materialize(landing_rows(lines, todo, run_ts), "landing-batch")
+        added = self.wh.materialize(insert_if_absent(batch, stored, ["unique_id"]), "landing-added")
         self.wh.append(added, "landing", "balance_lines")
         self.wh.append(ledger_entries(todo, run_ts), "meta", "file_ledger")
         return added
@@ -412,8 +412,8 @@ class BalanceLoad:
         """Stage the latest row per key of the newly landed rows; returns the
         staging rows added. Keys already staged keep their stored row."""
         stored = self.wh.read("staging", "balance_lines", STAGING_SCHEMA)
-        batch = staging_rows(landed).checkpoint()
-        added = insert_if_absent(batch, stored, ["row_id"]).checkpoint()
+        batch = self.wh.materialize(staging_rows(landed), "staging-batch")
+        added = self.wh.materialize(insert_if_absent(batch, stored, ["row_id"]), "staging-added")
         self.wh.append(added, "staging", "balance_lines")
         return added
 

@@ -106,7 +106,7 @@ class BondLoad:
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
         """Quarantine bad pages and rows and append unseen quotes to staging;
         each page is parsed once."""
-        cands = candidate_rows(pages).checkpoint()
+        cands = self.wh.materialize(candidate_rows(pages), "bond-candidates")
         self.wh.append(rejects(pages, cands), "quarantine", "bond_rows")
         return append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "bond", ["id"], BOND_SCHEMA)
 

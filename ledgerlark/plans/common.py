@@ -25,8 +25,8 @@ def append_new(wh: Warehouse, rows: DataFrame, layer: str, table: str, key: list
     from ledgerlark.operators import insert_if_absent
 
     stored = wh.read(layer, table, schema)
-    batch = rows.select(*schema.names).checkpoint()
-    added = insert_if_absent(batch, stored, key).checkpoint()
+    batch = wh.materialize(rows.select(*schema.names), f"{table}-batch")
+    added = wh.materialize(insert_if_absent(batch, stored, key), f"{table}-added")
     wh.append(added, layer, table)
     return added
 

@@ -111,7 +111,7 @@ class GoldLoad:
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
         """Quarantine unusable rows and append unseen quotes to staging; each
         page is parsed once."""
-        cands = candidate_rows(pages).checkpoint()
+        cands = self.wh.materialize(candidate_rows(pages), "gold-candidates")
         self.wh.append(rejects(pages, cands), "quarantine", "gold_rows")
         return append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "gold", ["id"], GOLD_SCHEMA)
 

@@ -13,6 +13,8 @@ version in force.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -76,6 +78,15 @@ class Warehouse:
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
 
+    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once under the warehouse's work folder and read it
+        back: later steps reuse the stored rows instead of recomputing them,
+        and the plan's lineage ends here. (``checkpoint()`` would compute the
+        plan twice, once to count and once to write.)"""
+        path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # versioned tables ---------------------------------------------------
     def _versions(self, layer: str, table: str) -> list[int]:
         fs, p = _fs(self.spark, self.path(layer, table))
