@@ -94,6 +94,8 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+MARK_SCHEMA = T.StructType([T.StructField("staged_through", T.TimestampType())])
+
 GRID_COLUMNS = ["file_id", "source_name", "sheet_idx", "row_idx", "cells"]
 
 
@@ -408,13 +410,27 @@ class BalanceLoad:
         self.wh.append(ledger_entries(todo, run_ts), "meta", "file_ledger")
         return added
 
-    def stage(self, landed: DataFrame) -> DataFrame:
-        """Stage the latest row per key of the newly landed rows; returns the
-        staging rows added. Keys already staged keep their stored row."""
+    def unstaged_landing(self) -> DataFrame:
+        """Landing rows written no earlier than the last completed staging
+        step. A run that stopped after landing but before staging left rows
+        at or past the mark, so the next run stages them; rows of the marked
+        run itself are read again and dropped by the insert-only append. Each
+        landing append holds one stamp, so Parquet statistics let the scan
+        skip older loads."""
+        landing = self.wh.read("landing", "balance_lines", LANDING_SCHEMA)
+        marks = self.wh.read("meta", "balance_staging_marks", MARK_SCHEMA).agg(F.max("staged_through").alias("m")).collect()
+        mark = marks[0]["m"] if marks else None
+        return landing if mark is None else landing.where(F.col("created_date") >= F.lit(mark))
+
+    def stage(self, run_ts: datetime) -> DataFrame:
+        """Stage the latest row per key of the landing rows not yet staged;
+        returns the staging rows added. Keys already staged keep their
+        stored row. The mark is written last."""
         stored = self.wh.read("staging", "balance_lines", STAGING_SCHEMA)
-        batch = self.wh.materialize(staging_rows(landed), "staging-batch")
+        batch = self.wh.materialize(staging_rows(self.unstaged_landing()), "staging-batch")
         added = self.wh.materialize(insert_if_absent(batch, stored, ["row_id"]), "staging-added")
         self.wh.append(added, "staging", "balance_lines")
+        self.wh.append(self.spark.createDataFrame([(run_ts,)], MARK_SCHEMA), "meta", "balance_staging_marks")
         return added
 
     def merge(self, run_ts: datetime) -> DataFrame:
@@ -429,8 +445,8 @@ class BalanceLoad:
         return self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.wh.path('atomic', 'fact_balance_sheet')}/v={v}")
 
     def run(self, drive_files: DataFrame, sheet_rows: DataFrame, run_ts: datetime) -> DataFrame:
-        landed = self.land(drive_files, sheet_rows, run_ts)
-        self.stage(landed)
+        self.land(drive_files, sheet_rows, run_ts)
+        self.stage(run_ts)
         return self.merge(run_ts)
 
 
@@ -516,7 +532,8 @@ def balance_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetim
     """Staging rows added by one load."""
     job = _load(spark, data_dir, warehouse_root)
     files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
-    return job.stage(job.land(files, grid, run_ts))
+    job.land(files, grid, run_ts)
+    return job.stage(run_ts)
 
 
 def balance_sheet_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
@@ -535,7 +552,8 @@ def fact_change_counts_job(spark: SparkSession, data_dir: str, run_ts: datetime
     """What one fact merge did, counted per action."""
     job = _load(spark, data_dir, None)
     files, grid = read_table(spark, data_dir, "drive_files"), _grid(spark, data_dir)
-    staged = job.stage(job.land(files, grid, run_ts))
+    job.land(files, grid, run_ts)
+    staged = job.stage(run_ts)
     merged = fact_merge(staged, job.fact(), run_ts, with_action=True)
     return merged.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
 
