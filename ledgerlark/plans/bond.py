@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,9 +125,12 @@ def yield_curve(q: DataFrame) -> DataFrame:
     """Per country and fetch day, the day's last page holding the country,
     one column per tenor (first row of that tenor on the page)."""
     x = q.where(F.col("country").isNotNull()).withColumn("fetch_day", F.to_date("fetched_at"))
-    page = F.struct("fetched_at", "doc_idx")
-    x = x.withColumn("_last", F.max(page).over(Window.partitionBy("country", "fetch_day"))).where(page == F.col("_last"))
-    x = x.where(F.col("tenor").isin(CURVE_TENORS))
+    # The last page per country and day is a partial aggregate (a hot
+    # country-day shrinks on every map task); rows are then kept by a join on
+    # the page itself, which spreads a hot group over its pages.
+    last = x.groupBy("country", "fetch_day").agg(F.max(F.struct("fetched_at", "doc_idx")).alias("_last"))
+    last = last.select("country", "fetch_day", F.col("_last.fetched_at").alias("fetched_at"), F.col("_last.doc_idx").alias("doc_idx"))
+    x = x.where(F.col("tenor").isin(CURVE_TENORS)).join(last, on=["country", "fetch_day", "fetched_at", "doc_idx"], how="left_semi")
     pivot = x.groupBy("country", "fetch_day").pivot("tenor", CURVE_TENORS).agg(
         F.min(F.struct("table_pos", "row_pos", "yield_value")).getField("yield_value")
     )
