@@ -54,17 +54,20 @@ def work_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="ledgerlark-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # spark.checkpoint.dir is a core setting that a running session cannot
+    # change; registering the folder with the context is what later calls read.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlark-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    # created through the Hadoop file system, so any scheme the cluster uses
+    # (file:, hdfs:, s3a:, ...) works the same way
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
     return path
 
 
@@ -85,8 +88,14 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{work_root(spark)}/ledgerlark-{uuid.uuid4().hex[:8]}.zip"
-    local = target if "://" not in target else tempfile.mktemp(suffix=".zip")
+    root = work_root(spark)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
+    if ":" in root.split("/", 1)[0]:
+        # a remote work root: the zip is built on the driver, and addPyFile
+        # serves it from there to every executor
+        root = tempfile.mkdtemp(prefix="ledgerlark-pkg-")
+    local = f"{root}/ledgerlark-{uuid.uuid4().hex[:8]}.zip"
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, dirnames, filenames in os.walk(pkg_dir):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
