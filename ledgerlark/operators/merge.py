@@ -51,8 +51,9 @@ def _action(tracked: Sequence[str], extra_update: Column | None = None) -> Colum
     )
 
 
-# Largest number of batch keys that an insert-only load broadcasts.
-BROADCAST_KEY_LIMIT = 1_000_000
+# Largest number of batch keys that an insert-only load broadcasts: at about
+# 100 bytes per hashed key this keeps the broadcast near 20 MB per executor.
+BROADCAST_KEY_LIMIT = 200_000
 
 
 def insert_if_absent(

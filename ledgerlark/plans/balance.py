@@ -484,6 +484,11 @@ def balance_upload_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_records(_grid(spark, data_dir))
 
 
+def balance_upload_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook's upload rows as the JSON records the upload API returns."""
+    return upload_json(upload_records(_grid(spark, data_dir)))
+
+
 def balance_file_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_listing(read_table(spark, data_dir, "drive_files"))
 
