@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,6 +197,35 @@ def gold_yesterday_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yesterday_check(_staged(spark, data_dir))
 
 
+def price_series(staging: DataFrame) -> DataFrame:
+    """Daily buy and sell series per product, one row for every calendar day
+    from the product's first quoted day to its last. Days without a quote
+    are flagged and carry the last quoted prices, so a chart or a return
+    calculation sees the gaps of the crawl instead of skipping them.
+
+    The calendar is built per product from its own first and last day, and
+    the carry-forward window runs per product over those days: its size is
+    bounded by the calendar, not by how many pages were crawled."""
+    q = staging.select("loai_vang", "ngay", "gia_mua", "gia_ban")
+    span = q.groupBy("loai_vang").agg(F.min("ngay").alias("lo"), F.max("ngay").alias("hi"))
+    days = span.select("loai_vang", F.explode(F.sequence("lo", "hi")).alias("ngay"))
+    x = days.join(q, on=["loai_vang", "ngay"], how="left")
+    upto = Window.partitionBy("loai_vang").orderBy("ngay").rowsBetween(Window.unboundedPreceding, 0)
+    return x.select(
+        "loai_vang",
+        "ngay",
+        "gia_mua",
+        "gia_ban",
+        F.col("gia_mua").isNull().cast("int").alias("is_missing"),
+        F.last("gia_mua", ignorenulls=True).over(upto).alias("last_buy"),
+        F.last("gia_ban", ignorenulls=True).over(upto).alias("last_sell"),
+    )
+
+
+def gold_price_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_series(_staged(spark, data_dir))
+
+
 def price_quantiles(staging: DataFrame) -> DataFrame:
     q = approx_rank_quantiles(F.col("gia_ban").cast("double"), [0.5, 0.9])
     return staging.groupBy("loai_vang").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(

@@ -163,3 +163,42 @@ def test_history_matches_sequential_application(spark, sf001):
     got = listing.history_from_snapshots(b).collect()
     assert sorted(map(_norm_version, got), key=str) == sorted(map(_norm_version, want), key=str)
     assert len(got) > len({r["news_id"] for r in got})
+
+
+def _series_brute(staged):
+    by_product = {}
+    for r in staged:
+        by_product.setdefault(r["loai_vang"], {})[r["ngay"]] = r
+    out = []
+    for product, days in by_product.items():
+        day, last = min(days), (None, None)
+        while day <= max(days):
+            r = days.get(day)
+            if r is not None:
+                last = (r["gia_mua"], r["gia_ban"])
+            out.append((product, day, r and r["gia_mua"], r and r["gia_ban"], int(r is None), last[0], last[1]))
+            day += dt.timedelta(days=1)
+    return out
+
+
+def test_price_series_matches_calendar_walk(spark, sf001):
+    from .frames import _norm, spark_rows
+
+    staged = gold.staging_rows(gold.quotes(read_table(spark, sf001, "gold_pages")), dt.datetime(2026, 1, 1))
+    expected = _series_brute([r.asDict() for r in staged.collect()])
+    assert expected
+    norm = sorted((tuple(_norm(x) for x in r) for r in expected), key=lambda r: tuple((x is None, str(x)) for x in r))
+    assert spark_rows(gold.price_series(staged)) == norm
+
+
+def test_price_series_fills_gaps(spark):
+    from decimal import Decimal
+
+    rows = [
+        ("a", "SJC", Decimal(10), Decimal(11), dt.date(2025, 1, 1)),
+        ("b", "SJC", Decimal(12), Decimal(13), dt.date(2025, 1, 4)),
+        ("c", "PNJ", Decimal(5), Decimal(6), dt.date(2025, 1, 2)),
+    ]
+    staged = spark.createDataFrame(rows, "id string, loai_vang string, gia_mua decimal(20,4), gia_ban decimal(20,4), ngay date")
+    got = sorted((r["loai_vang"], r["ngay"].day, r["is_missing"], r["last_buy"]) for r in gold.price_series(staged).collect())
+    assert got == [("PNJ", 2, 0, 5), ("SJC", 1, 0, 10), ("SJC", 2, 1, 10), ("SJC", 3, 1, 10), ("SJC", 4, 0, 12)]
