@@ -112,6 +112,31 @@ def doc_errors(docs: DataFrame) -> DataFrame:
     return p.select("doc_idx", "status", reason.alias("reason"), F.col("obj")["error-type"].alias("error_type"))
 
 
+def value_rejects(docs: DataFrame) -> DataFrame:
+    """Entries of ``conversion_rates`` whose value is neither a number nor
+    null: text, booleans, arrays or objects. Such a value makes the rate
+    object unreadable as numbers, so the whole document gives no rates; this
+    names the entries to blame. Every entry of the object is listed in order,
+    repeated keys included, with its JSON type and its raw JSON text.
+
+    The object is read as a variant, so types come from the JSON itself and
+    no Python runs per document."""
+    d = docs.dropDuplicates(["doc_idx"]).select(
+        "doc_idx", "status", F.from_json("body", "struct<conversion_rates: map<string, variant>>").alias("v")
+    )
+    x = d.select("doc_idx", "status", F.posexplode(F.map_entries("v.conversion_rates")).alias("pos", "e"))
+    kind = F.lower(F.regexp_extract(F.schema_of_variant("e.value"), r"\A([A-Za-z]+)", 1))
+    numeric = kind.isin("decimal", "bigint", "int", "smallint", "tinyint", "double", "float")
+    return x.where(~numeric & (kind != "void")).select(
+        "doc_idx",
+        "status",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("e.key").alias("currency"),
+        kind.alias("value_type"),
+        F.to_json("e.value").alias("raw_value"),
+    )
+
+
 def staging_rows(rows: DataFrame, run_ts: datetime) -> DataFrame:
     """Complete rows, the first per id by fetch time, document and position."""
     complete = rows.dropna()
@@ -200,6 +225,10 @@ def rate_doc_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return doc_errors(_docs(spark, data_dir))
 
 
+def rate_rejects_by_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value_rejects(read_table(spark, data_dir, "rate_docs", ["doc_idx", "status", "body"]))
+
+
 def rate_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
     wh = fresh_warehouse(spark, "rate-load", warehouse_root)
     return append_new(wh, staging_rows(rate_rows(_docs(spark, data_dir)), run_ts), "staging", "rate", ["id"], RATE_SCHEMA)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlark.plans import rates
+from ledgerlark.sources.tables import read_table
 
 SCHEMA = "doc_idx long, fetched_at timestamp, status int, body string"
 
@@ -61,3 +62,50 @@ def test_analytics(docs):
     assert change[("VND", dt.date(2025, 1, 2))]["prev_rate"] == 24000
     bad = rates.consistency_check(staged, 0.01).collect()
     assert {(r["base_code"], r["currency"]) for r in bad} == {("EUR", "VND")}
+
+
+def _value_rejects_brute(docs):
+    import json
+
+    kinds = {str: "string", bool: "boolean", list: "array"}
+    out = []
+    for doc_idx, status, body in docs:
+        try:
+            top = json.loads(body, object_pairs_hook=lambda pairs: ("obj", pairs))
+        except ValueError:
+            continue
+        if not (isinstance(top, tuple)):
+            continue
+        rates_obj = dict(top[1]).get("conversion_rates")
+        if not isinstance(rates_obj, tuple):
+            continue
+        for pos, (k, v) in enumerate(rates_obj[1]):
+            if v is None or (isinstance(v, (int, float)) and not isinstance(v, bool)):
+                continue
+            kind = "object" if isinstance(v, tuple) else kinds[type(v)]
+            out.append((doc_idx, pos, k, kind))
+    return sorted(out)
+
+
+def test_value_rejects_name_non_numbers(spark):
+    # made-up rate documents, some deliberately broken
+    docs = [
+        (1, 200, '{"base_code":"USD","conversion_rates":{"USD":1,"VND":25000.5,"EUR":"0.9","JPY":null,"GBP":true}}'),
+        (2, 200, '{"conversion_rates":{"A":[1,2],"B":{"x":1},"A":"again","C":-1.5e-3}}'),
+        (3, 200, '{"conversion_rates":7}'),
+        (4, 200, "not json"),
+        (5, 200, '{"conversion_rates":{}}'),
+        (5, 200, '{"conversion_rates":{}}'),
+    ]
+    df = spark.createDataFrame(docs, "doc_idx long, status int, body string")
+    got = sorted((r["doc_idx"], r["pos"], r["currency"], r["value_type"]) for r in rates.value_rejects(df).collect())
+    assert got == _value_rejects_brute(docs)
+    assert got == [(1, 2, "EUR", "string"), (1, 4, "GBP", "boolean"), (2, 0, "A", "array"), (2, 1, "B", "object"), (2, 2, "A", "string")]
+    raw = {(r["doc_idx"], r["pos"]): r["raw_value"] for r in rates.value_rejects(df).collect()}
+    assert raw[(1, 2)] == '"0.9"'
+
+
+def test_value_rejects_on_stored_documents(spark, sf001):
+    docs = read_table(spark, sf001, "rate_docs", ["doc_idx", "status", "body"])
+    got = sorted((r["doc_idx"], r["pos"], r["currency"], r["value_type"]) for r in rates.value_rejects(docs).collect())
+    assert got == _value_rejects_brute([tuple(r) for r in docs.dropDuplicates(["doc_idx"]).collect()])
