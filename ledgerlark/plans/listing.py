@@ -106,7 +106,7 @@ def staging_rows(b: DataFrame, run_ts: datetime) -> DataFrame:
     return first.select("news_id", "report_type", "title", "date_publish", "link", ts_lit(run_ts).alias("date_update"))
 
 
-def history_from_snapshots(b: DataFrame) -> DataFrame:
+def history_from_snapshots(b: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Versioned history over every crawl date at once.
 
     Each crawl date is a snapshot (its time is the date at 00:00); an empty
@@ -114,37 +114,44 @@ def history_from_snapshots(b: DataFrame) -> DataFrame:
     in successive snapshots is compared with a window ordered by snapshot:
     a version opens when the id appears after an absence or with a changed
     title, link or date, and closes at the next snapshot that lacks it
-    (deleted) or changes it. One shuffle by news id; no snapshot loop."""
-    first = dedup_first(b, ["crawl_date", "news_id"], ["site", "report_type", "page", "block_pos"])
-    snaps = first.select("crawl_date").distinct()
+    (deleted) or changes it. One shuffle by news id; no snapshot loop.
+
+    ``by`` names columns (such as ``site``) that split the history: each
+    value has its own snapshots and versions, so a crawl of one site never
+    closes entries seen only on another."""
+    by = list(by or [])
+    first = dedup_first(b, [*by, "crawl_date", "news_id"], [c for c in ["site", "report_type", "page", "block_pos"] if c not in by])
+    snaps = first.select(*by, "crawl_date").distinct()
     # Snapshot numbers and each snapshot's successor. The number of crawl
-    # dates is bounded by the calendar, so this small frame is broadcast.
-    order = Window.orderBy("crawl_date")
+    # dates per ``by`` value is bounded by the calendar, so this small frame
+    # is broadcast.
+    order = Window.partitionBy(*by).orderBy("crawl_date")
     snaps = snaps.select(
+        *by,
         "crawl_date",
         F.row_number().over(order).alias("k"),
         F.lead("crawl_date").over(order).alias("next_date"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("max_k"),
+        F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("max_k"),
     )
-    x = first.join(F.broadcast(snaps), on="crawl_date")
-    w = Window.partitionBy("news_id").orderBy("k")
+    x = first.join(F.broadcast(snaps), on=[*by, "crawl_date"])
+    key = [*by, "news_id"]
+    w = Window.partitionBy(*key).orderBy("k")
     prev_same = F.lit(True)
     for c in TRACKED:
         prev_same = prev_same & F.lag(c).over(w).eqNullSafe(F.col(c))
     starts = (F.lag("k").over(w).isNull() | (F.lag("k").over(w) != F.col("k") - 1) | ~prev_same).cast("int")
     x = x.withColumn("_start", starts).withColumn("version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_version = x.groupBy("news_id", "version").agg(
+    v = x.groupBy(*key, "version").agg(
         F.min(F.struct("k", *ENTRY_COLUMNS, "crawl_date")).alias("first"),
         F.max(F.struct("k", "next_date")).alias("last"),
         F.max("max_k").alias("max_k"),
     )
-    v = per_version
-    nxt = Window.partitionBy("news_id").orderBy("version")
+    nxt = Window.partitionBy(*key).orderBy("version")
     next_start = F.lead(F.col("first.k")).over(nxt)
     is_open = F.col("last.k") == F.col("max_k")
     closed_by_change = next_start == F.col("last.k") + 1
     return v.select(
-        "news_id",
+        *key,
         F.col("version").cast("int").alias("version"),
         *[F.col(f"first.{c}").alias(c) for c in ENTRY_COLUMNS],
         F.when(is_open, 1).otherwise(0).alias("is_current"),
@@ -229,6 +236,12 @@ def listing_history_scd2_job(spark: SparkSession, data_dir: str, prefix: str = D
     return history_from_snapshots(blocks(_pages(spark, data_dir), prefix))
 
 
+def listing_history_by_site_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """History kept per site: each site's crawls open and close only that
+    site's entries."""
+    return history_from_snapshots(blocks(_pages(spark, data_dir), prefix), by=["site"])
+
+
 # Moment at which ``listing_as_of`` reads the history when no time is given.
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 

@@ -151,6 +151,17 @@ def _history_brute_force(blocks):
     return versions
 
 
+def _history_by_site_brute_force(blocks):
+    """Each site's crawls applied in turn to that site's history only."""
+    sites = {}
+    for b in blocks:
+        sites.setdefault(b["site"], []).append(b)
+    out = []
+    for site, rows in sites.items():
+        out += [{**v, "site": site} for v in _history_brute_force(rows)]
+    return out
+
+
 def _norm_version(v):
     cols = ("news_id", "version", "report_type", "title", "link", "date_publish", "is_current", "is_deleted")
     vto = str(v["valid_to"])[:10] if v["valid_to"] else None
@@ -165,6 +176,34 @@ def test_history_matches_sequential_application(spark, sf001):
     assert len(got) > len({r["news_id"] for r in got})
 
 
+def test_history_by_site_matches_per_site_application(spark, sf001):
+    b = listing.blocks(read_table(spark, sf001, "listing_pages"))
+    want = _history_by_site_brute_force(b.collect())
+    got = listing.history_from_snapshots(b, by=["site"]).collect()
+    norm = lambda v: (v["site"],) + _norm_version(v)
+    assert sorted(map(norm, got), key=str) == sorted(map(norm, want), key=str)
+    assert {r["site"] for r in got} == {r["site"] for r in want}
+
+
+def test_history_by_site_keeps_other_sites_open(spark):
+    day = lambda d: dt.date(2025, 1, d)
+    rows = [
+        # site a lists entry x twice; site b lists y on day 1 only and is crawled again on day 3 with z
+        ("a", 10, day(1), "x", "t1", "01/01/2025", "l1", 1, 0),
+        ("b", 10, day(1), "y", "t2", "01/01/2025", "l2", 1, 0),
+        ("a", 10, day(2), "x", "t1", "01/01/2025", "l1", 1, 0),
+        ("b", 10, day(3), "z", "t3", "02/01/2025", "l3", 1, 0),
+    ]
+    cols = ["site", "report_type", "crawl_date", "news_id", "title", "date_publish", "link", "page", "block_pos"]
+    b = spark.createDataFrame(rows, cols)
+    got = {(r["site"], r["news_id"]): (r["is_current"], r["is_deleted"], r["valid_to"]) for r in listing.history_from_snapshots(b, by=["site"]).collect()}
+    assert got[("a", "x")] == (1, 0, None)
+    assert got[("b", "y")] == (0, 1, dt.datetime(2025, 1, 3))
+    assert got[("b", "z")] == (1, 0, None)
+    shared = {r["news_id"]: r["is_deleted"] for r in listing.history_from_snapshots(b).collect() if r["version"] == 1}
+    assert shared["x"] == 1
+
+
 def _series_brute(staged):
     by_product = {}
     for r in staged:
