@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlark.llm.near_copies import near_copy_groups
+from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts
+from ledgerlark.llm.secret_scan import BASE_RULES, find_secrets, kind_count, span_list
 from ledgerlark.sources.tables import read_table
 
 
 def near_copy_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 90 of 100 three-word shingles."""
     return near_copy_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def quality_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict per document, by the habits of its language and source."""
+    judged = quality_verdicts(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", *COUNTS[5:], *RATES)
+
+
+def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of passwords, keys and tokens per document."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    base = [r.kind for r in BASE_RULES]
+    return found.select("doc_id", *(kind_count(k).alias(f"n_{k}") for k in base), F.sha2(span_list(base), 256).alias("base_sha256"), span_list().alias("spans"))

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ledgerlark.session import ship_package, work_root
 
@@ -20,7 +21,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def over_batches(df: DataFrame, step: Callable, schema: str) -> DataFrame:
+def over_batches(df: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package importable by the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(step, schema)
