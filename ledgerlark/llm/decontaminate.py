@@ -104,6 +104,20 @@ class ItemFinder:
         return [(self.items[n][0], d, e) for n, (d, e) in sorted(found.items())]
 
 
+def _blocks(items: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[int, str]]]:
+    """The items that aren't blank, as plain text, in blocks of bounded size."""
+    block, size = [], 0
+    for i, t in items.select(F.col(item_id).cast("long"), item_text).toLocalIterator():
+        if plain(t):
+            block.append((i, plain(t)))
+            size += len(t)
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def find_test_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", percent: int = 10) -> DataFrame:
     """One row per document row and test item that it holds: ``doc_id``, ``item_id``,
     ``distance`` (edits) and ``end`` (where the match ends in the plain text).
@@ -112,24 +126,31 @@ def find_test_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     space don't count. Items that are null or blank are never found; null and empty
     texts hold nothing. Equal items are each reported, repeated documents too.
     """
-    def step(batches, block):
-        finder = ItemFinder(block.value, percent)
-        for batch in batches:
-            rows = [(d, *hit) for d, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for hit in finder.find(plain(t.as_py()))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 4)], names=["doc_id", "item_id", "distance", "end"])
-
-    context, schema = docs.sparkSession.sparkContext, "doc_id long, item_id long, distance long, end long"
-    picked = docs.select(F.col(doc_id).cast("long"), text)
-
-    def search(block: list[tuple[int, str]]) -> DataFrame:
-        sent = context.broadcast(block)
-        return over_batches(picked, lambda batches: step(batches, sent), schema)
-
-    found, block, size = docs.sparkSession.createDataFrame([], schema), [], 0
-    for i, t in items.select(F.col(item_id).cast("long"), item_text).toLocalIterator():
-        if plain(t):
-            block.append((i, plain(t)))
-            size += len(t)
-        if size >= BLOCK_CHARS:
-            found, block, size = found.union(search(block)), [], 0
-    return found.union(search(block)) if block else found
+    schema = "doc_id long, item_id long, distance long, end long"
+    picked, found = docs.select(F.col(doc_id).cast("long"), text), docs.sparkSession.createDataFrame([], schema)
+    for block in _blocks(items, item_id, item_text):
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+
+        def step(batches, sent=sent):
+            finder = ItemFinder(sent.value, percent)
+            for batch in batches:
+                rows = [(d, *hit) for d, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for hit in finder.find(plain(t.as_py()))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 4)], names=["doc_id", "item_id", "distance", "end"])
+
+        found = found.union(over_batches(picked, step, schema))
+    return found
+
+
+def without_test_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", percent: int = 10) -> DataFrame:
+    """The rows of ``docs`` that hold none of the items, as ``find_test_items`` finds them."""
+    at = docs.columns.index(text)
+    for block in _blocks(items, item_id, item_text):
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+
+        def step(batches, sent=sent):
+            finder = ItemFinder(sent.value, percent)
+            for batch in batches:
+                yield batch.filter(pa.array([not finder.find(plain(t.as_py())) for t in batch.column(at)], pa.bool_()))
+
+        docs = over_batches(docs, step, docs.schema)
+    return docs

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.llm.decontaminate import find_test_items
 from ledgerlark.llm.near_copies import near_copy_groups
+from ledgerlark.llm.packing import pack_documents
 from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts
 from ledgerlark.llm.secret_scan import BASE_RULES, find_secrets, kind_count, span_list
+from ledgerlark.llm.url_rules import judge_urls
 from ledgerlark.sources.tables import read_table
 
 
@@ -27,3 +32,19 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, data_dir, "documents"))
     base = [r.kind for r in BASE_RULES]
     return found.select("doc_id", *(kind_count(k).alias(f"n_{k}") for k in base), F.sha2(span_list(base), 256).alias("base_sha256"), span_list().alias("spans"))
+
+
+def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, give or take 10 edits per 100 characters."""
+    return find_test_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' tokens in sequences of 4096, each with the corpus' mixture of sources."""
+    return pack_documents(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by their address. ``rule`` names site rules only."""
+    judged = judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]))
+    return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict", F.when(F.col("rank") == 0, F.col("rule")).alias("pattern_rule"))

@@ -90,7 +90,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, n: int, percent: int, l
     """Per row: its set's size, fingerprint (``node``), prefix and bitmap, and ``alone``,
     which is lowest where the prefix reaches the most frequent n-grams."""
     counters = docs.sparkSession.sparkContext.broadcast(ngram_counters(docs, text, n, lower).astype(np.uint32))
-    schema = "doc long, n long, node long, prefix array<long>, bits array<long>, alone long"
+    schema = "doc long, text_key long, n long, node long, prefix array<long>, bits array<long>, alone long"
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
 
     def sign(batches):
@@ -108,10 +108,10 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, n: int, percent: int, l
                     h = mix(s, 5)
                     np.bitwise_xor.at(bits, ((h >> np.uint64(6)) & np.uint64(longs - 1)).astype(np.int64), np.uint64(1) << (h & np.uint64(63)))
                     rows.append((len(s), _fingerprint(s), s[first].view(np.int64), bits.view(np.int64), -int(seen[first[-1]])))
-                ids = batch.column(0).slice(texts.first, len(texts)).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))], names=["doc", "n", "node", "prefix", "bits", "alone"])
+                ids = [batch.column(i).slice(texts.first, len(texts)) for i in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))], names=["doc", "text_key", "n", "node", "prefix", "bits", "alone"])
 
-    return over_batches(docs.select(doc_id, text), sign, schema)
+    return over_batches(docs.select(F.col(doc_id).cast("long"), text, F.xxhash64(text)), sign, schema)
 
 
 def _may_link(percent: int) -> Column:
@@ -154,8 +154,9 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """Group documents linked by word n-gram sets of Jaccard similarity of at
     least ``percent`` / 100.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set) and
-    ``component_id``, the smallest id that it reaches over links, itself included.
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set),
+    ``component_id``, the smallest id that it reaches over links, itself included,
+    ``group``, a number of its group, and ``text_key``, Spark's hash of its text.
     ``lower`` takes A-Z as a-z. Null and text without words have an empty set and
     no link. Every row is judged by its own text, also where an id is repeated. A
     text that occurs only with null ids links nothing and has a null component.
@@ -185,6 +186,17 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     labels = sets.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labels.groupBy("component").agg(F.min("doc").alias("component_id"))
-    labels = labels.join(smallest, "component").select("node", "component_id")
-    return signed.select("doc", "n", "node").join(labels, "node", "left").select(
-        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc")).otherwise(F.col("component_id")).alias("component_id"))
+    labels = labels.join(smallest, "component").select("node", "component_id", F.col("component").alias("group"))
+    return signed.select("doc", "text_key", "n", "node").join(labels, "node", "left").select(
+        F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc")).otherwise(F.col("component_id")).alias("component_id"), "group", "text_key")
+
+
+def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **how) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the one of the smallest id.
+    Rows without words are in no group and stay, repeated ones once."""
+    groups = near_copy_groups(docs, doc_id, text, **how)
+    ids = groups.groupBy("group", F.when(F.col("group").isNull(), F.struct("doc_id", "text_key"))).agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
+    ids = ids.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
+    keyed = docs.withColumn("kept_key", F.xxhash64(text))
+    same = F.col(doc_id).cast("long").eqNullSafe(F.col("kept_id")) & (keyed["kept_key"] == ids["kept_key"])
+    return keyed.join(ids, same, "left_semi").dropDuplicates([doc_id, "kept_key"]).select(*(docs.columns))

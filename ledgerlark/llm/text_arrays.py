@@ -20,6 +20,7 @@ _BASE = 0x9E3779B97F4A7C13  # odd, and 3 modulo 8: a good base for sums modulo 2
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(0, 1 << 64, 256, dtype=_U)
 _WORD_BYTE = np.ones(256, bool)
 _WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
+_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -95,7 +96,9 @@ class Texts:
     def bytes_of(self, i: int) -> bytes:
         return self.data[self.offsets[i]:self.offsets[i + 1]].tobytes()
 
-    def words(self, lower: bool = False) -> Words:
+    def words(self, lower: bool = False, tails: bytes = b"") -> Words:
+        """Its words. With ``lower``, A-Z count as a-z. A character of ``tails`` after
+        an ASCII letter or digit begins a word of its own."""
         data = _LOWER[self.data] if lower else self.data
         inside = _WORD_BYTE[data]
         begins = inside.copy()
@@ -106,6 +109,9 @@ class Texts:
         begins[edges] = inside[edges]  # a word never runs on into the next text
         lasts = self.offsets[1:][self.offsets[:-1] < self.offsets[1:]] - 1
         ends[lasts] = inside[lasts]
+        if tails:
+            cuts = 1 + np.flatnonzero(_ALNUM[data[:-1]] & np.isin(np.arange(256), list(tails))[data[1:]])
+            begins[cuts] = ends[cuts - 1] = True
         starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         return Words(starts, stops, span_hashes(_BYTE_VALUES[data], starts, stops), np.searchsorted(starts, self.offsets))
 

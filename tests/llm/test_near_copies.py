@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlark.llm.components import connected_components
-from ledgerlark.llm.near_copies import near_copy_groups
+from ledgerlark.llm.near_copies import near_copy_groups, one_per_group
 
 SCHEMA = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), StructField("component", StringType())])
 
@@ -59,13 +59,13 @@ def test_groups_equal_all_pairs(spark, n, percent):
     rows = family_rows(n)
     rows += rows[:2] + [(rows[5][0], rows[9][1], None)]  # repeated rows, and an id with two texts
     got = near_copy_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), n=n, percent=percent).collect()
-    assert sorted(map(tuple, got)) == by_all_pairs(rows, n, percent)
+    assert sorted((r[:3] for r in got)) == by_all_pairs(rows, n, percent)
 
 
 def test_empty_table_and_null_ids(spark):
     assert near_copy_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     got = near_copy_groups(spark.createDataFrame([(None, "a b", ""), (None, None, ""), (4, "x y", ""), (2, "X y", "")], SCHEMA)).collect()
-    assert sorted(map(tuple, got), key=str) == [(2, 1, 2), (4, 1, 2), (None, 0, None), (None, 1, None)]
+    assert sorted((r[:3] for r in got), key=str) == [(2, 1, 2), (4, 1, 2), (None, 0, None), (None, 1, None)]
 
 
 def test_components_of_chains_and_hubs(spark):
@@ -73,3 +73,14 @@ def test_components_of_chains_and_hubs(spark):
     hub = [(7, i) for i in range(200, 260)]
     got = dict(map(tuple, connected_components(spark.createDataFrame([*chain, *hub, (5, 5), (None, 3)], "a long, b long")).collect()))
     assert got == {**{i: 100 for i in range(100, 141)}, 7: 7, **{i: 7 for i in range(200, 260)}}
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = family_rows(5)
+    rows += [rows[3], (rows[5][0], rows[9][1], None), (None, "a text of its own", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    groups = {r["group"] for r in near_copy_groups(docs).collect()} - {None}
+    kept = one_per_group(docs)
+    assert kept.columns == docs.columns
+    wordless = {(i, t) for i, t, _ in rows if not (t or "").split()}
+    assert kept.count() == len(groups) + len(wordless)
