@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.llm.byte_dedup import without_repeated_substrings
 from ledgerlark.llm.decontaminate import find_test_items
 from ledgerlark.llm.near_copies import near_copy_groups
 from ledgerlark.llm.packing import pack_documents
+from ledgerlark.llm.passage_dedup import without_repeated_passages
 from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts
 from ledgerlark.llm.secret_scan import BASE_RULES, find_secrets, kind_count, span_list
 from ledgerlark.llm.url_rules import judge_urls
@@ -48,3 +50,15 @@ def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used, by their address. ``rule`` names site rules only."""
     judged = judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]))
     return judged.select("page_id", "host", "path", F.when(F.col("rank") == 1, F.col("rule")).alias("rule"), "verdict", F.when(F.col("rank") == 0, F.col("rule")).alias("pattern_rule"))
+
+
+def passage_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without its repeated passages of 20 words or more."""
+    kept = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without its repeated substrings of 100 bytes or more."""
+    kept = without_repeated_substrings(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -26,13 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlark.llm.components import connected_components
+from ledgerlark.llm.counters import counter, hashed_counts
 from ledgerlark.llm.tables import over_batches, stored
 from ledgerlark.llm.text_arrays import Texts, gram_hashes, mix, span_hashes, texts_of
 
-COUNTERS = 1 << 20
-BLOCK = 1 << 14  # counters that travel in one row
-
-
 def ngram_sets(texts: Texts, n: int, lower: bool) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text. A text of fewer words has
     its whole word sequence as its only one, a text without words has none."""
@@ -45,37 +42,6 @@ def ngram_sets(texts: Texts, n: int, lower: bool) -> Iterator[np.ndarray]:
             yield span_hashes(words.hashes[a:b], np.zeros(1, int), np.full(1, b - a)) if b > a else grams[:0]
 
 
-def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(44)).astype(np.int64)
-
-
-def ngram_counters(docs: DataFrame, text: str, n: int, lower: bool) -> np.ndarray:
-    """In how many documents the n-grams of each counter occur (whole table)."""
-
-    def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for texts in texts_of(batch.column(0)):
-                sets = list(ngram_sets(texts, n, lower))
-                total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
-        parts = total.reshape(-1, BLOCK)
-        yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(parts)), pa.int32()), "counts": [p.tobytes() for p in parts]})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_pydict({"block": pa.array(sums, pa.int32()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
-
-    schema = "block int, counts binary"
-    parts = over_batches(docs.select(text), count, schema).repartition("block").mapInArrow(add, schema).collect()
-    out = np.zeros((COUNTERS // BLOCK, BLOCK), np.int64)
-    for part in parts:  # always COUNTERS counters in all
-        out[part["block"]] = np.frombuffer(part["counts"], np.int64)
-    return out.ravel()
-
-
 def _needed(size: int, percent: int) -> int:
     """n-grams that a partner must share at least with a set of this size."""
     return -(-percent * size // 100)
@@ -89,7 +55,8 @@ def _fingerprint(grams: np.ndarray) -> int | None:
 def _signatures(docs: DataFrame, doc_id: str, text: str, n: int, percent: int, lower: bool) -> DataFrame:
     """Per row: its set's size, fingerprint (``node``), prefix and bitmap, and ``alone``,
     which is lowest where the prefix reaches the most frequent n-grams."""
-    counters = docs.sparkSession.sparkContext.broadcast(ngram_counters(docs, text, n, lower).astype(np.uint32))
+    counts = hashed_counts(docs, text, lambda texts: np.concatenate(list(ngram_sets(texts, n, lower))))
+    counters = docs.sparkSession.sparkContext.broadcast(counts.astype(np.uint32))
     schema = "doc long, text_key long, n long, node long, prefix array<long>, bits array<long>, alone long"
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
 
@@ -101,7 +68,7 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, n: int, percent: int, l
                     if not len(s):
                         rows.append((0, None, [], [], 0))
                         continue
-                    seen = counters.value[_counter(s)]
+                    seen = counters.value[counter(s)]
                     first = np.lexsort((s, seen))[:len(s) - _needed(len(s), percent) + 1]
                     longs = 1 << max(0, (len(s) - 1).bit_length() - 6)
                     bits = np.zeros(longs, np.uint64)
