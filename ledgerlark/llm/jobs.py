@@ -11,6 +11,7 @@ from ledgerlark.llm.byte_dedup import without_repeated_substrings
 from ledgerlark.llm.decontaminate import find_test_items
 from ledgerlark.llm.near_copies import near_copy_groups
 from ledgerlark.llm.packing import pack_documents
+from ledgerlark.llm.page_text import main_texts
 from ledgerlark.llm.passage_dedup import without_repeated_passages
 from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts
 from ledgerlark.llm.secret_scan import BASE_RULES, find_secrets, kind_count, span_list
@@ -62,3 +63,9 @@ def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without its repeated substrings of 100 bytes or more."""
     kept = without_repeated_substrings(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def main_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    texts = main_texts(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), keep=("url",))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
