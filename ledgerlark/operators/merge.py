@@ -51,29 +51,15 @@ def _action(tracked: Sequence[str], extra_update: Column | None = None) -> Colum
     )
 
 
-# Largest number of batch keys that an insert-only load broadcasts: at about
-# 100 bytes per hashed key this keeps the broadcast near 20 MB per executor.
-BROADCAST_KEY_LIMIT = 200_000
-
-
-def insert_if_absent(
-    source: DataFrame, target: DataFrame, key: Sequence[str], broadcast_limit: int | None = BROADCAST_KEY_LIMIT
-) -> DataFrame:
+def insert_if_absent(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``source`` whose key the target lacks: what an insert-only load
     appends. Stored rows are never altered. Deduplicate the source first.
 
-    A load's batch is usually far smaller than the stored table. When the
-    batch holds at most ``broadcast_limit`` keys (counted, reading at most one
-    more), they are broadcast to pick the already stored ones out of the
-    target where it lies, so the stored table is never shuffled. Larger
-    batches use a plain shuffled anti join."""
+    The stored keys that the batch holds are found first, so that only they, not
+    all stored keys, meet the batch's rows."""
     key = list(key)
-    if broadcast_limit:
-        batch_keys = source.select(*key)
-        if batch_keys.limit(broadcast_limit + 1).count() <= broadcast_limit:
-            seen = target.select(*key).join(F.broadcast(batch_keys.distinct()), on=key, how="left_semi")
-            return source.join(seen, on=key, how="left_anti")
-    return source.join(target.select(*key), on=key, how="left_anti")
+    seen = target.select(*key).join(source.select(*key), on=key, how="left_semi")
+    return source.join(seen, on=key, how="left_anti")
 
 
 def upsert(

@@ -31,8 +31,9 @@ from ledgerlark.functions import (
     period_text_from_name,
 )
 from ledgerlark.operators import dedup_first, dedup_latest, insert_if_absent, soft_delete_merge
+from ledgerlark.operators.merge import UNCHANGED
 from ledgerlark.session import REPLAY_RUN_TS, fresh_folder
-from ledgerlark.sources.tables import Warehouse, read_table, spread
+from ledgerlark.sources.tables import Warehouse, read_table
 
 # Header markers of a balance sheet ("indicator", "code", "closing amount"),
 # matched in lowercase.
@@ -94,7 +95,7 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
-MARK_SCHEMA = T.StructType([T.StructField("staged_through", T.TimestampType())])
+MARK_SCHEMA = T.StructType([T.StructField("load", T.StringType())])
 
 GRID_COLUMNS = ["file_id", "source_name", "sheet_idx", "row_idx", "cells"]
 
@@ -351,7 +352,11 @@ def staging_rows(landing: DataFrame) -> DataFrame:
 
 def fact_merge(staging: DataFrame, fact: DataFrame, run_ts: datetime, with_action: bool = False) -> DataFrame:
     """Soft-delete merge of staged lines into the fact: inserts, updates,
-    revivals of deleted rows, and soft deletes of rows absent from staging."""
+    revivals of deleted rows, and soft deletes of rows absent from staging.
+    An empty staging changes nothing."""
+    if staging.isEmpty():
+        same = fact.select(*FACT_SCHEMA.names)
+        return same.withColumn("action", F.lit(UNCHANGED)) if with_action else same
     source = staging.select(
         "row_id",
         F.col("account_nk").try_cast("int").alias("account_nk"),
@@ -399,38 +404,26 @@ class BalanceLoad:
         return self.wh.read_current("atomic", "fact_balance_sheet", FACT_SCHEMA)
 
     def land(self, drive_files: DataFrame, sheet_rows: DataFrame, run_ts: datetime) -> DataFrame:
-        """Land new workbooks; returns the landing rows added (materialised)."""
-        self.wh.create("meta", "file_ledger", LEDGER_SCHEMA)
-        todo = self.wh.materialize(new_files(file_listing(drive_files), self.ledger()), "new-files")
+        """Land new workbooks; returns the landing rows added, as stored."""
+        todo = new_files(file_listing(drive_files), self.ledger())
         lines = lines_of_files(sheet_rows, todo)
         stored = self.wh.read("landing", "balance_lines", LANDING_SCHEMA)
-        batch = self.wh.materialize(landing_rows(lines, todo, run_ts), "landing-batch")
-        added = self.wh.materialize(insert_if_absent(batch, stored, ["unique_id"]), "landing-added")
-        self.wh.append(added, "landing", "balance_lines")
+        added = self.wh.append(insert_if_absent(landing_rows(lines, todo, run_ts), stored, ["unique_id"]), "landing", "balance_lines")
         self.wh.append(ledger_entries(todo, run_ts), "meta", "file_ledger")
         return added
 
-    def unstaged_landing(self) -> DataFrame:
-        """Landing rows written no earlier than the last completed staging
-        step. A run that stopped after landing but before staging left rows
-        at or past the mark, so the next run stages them; rows of the marked
-        run itself are read again and dropped by the insert-only append. Each
-        landing append holds one stamp, so Parquet statistics let the scan
-        skip older loads."""
-        landing = self.wh.read("landing", "balance_lines", LANDING_SCHEMA)
-        marks = self.wh.read("meta", "balance_staging_marks", MARK_SCHEMA).agg(F.max("staged_through").alias("m")).collect()
-        mark = marks[0]["m"] if marks else None
-        return landing if mark is None else landing.where(F.col("created_date") >= F.lit(mark))
-
     def stage(self, run_ts: datetime) -> DataFrame:
-        """Stage the latest row per key of the landing rows not yet staged;
-        returns the staging rows added. Keys already staged keep their
-        stored row. The mark is written last."""
+        """Stage the latest row per key of the landing loads not yet staged;
+        returns the staging rows added. Keys already staged keep their stored
+        row. The loads are marked last, by name: a run that stopped before that,
+        or one stamped earlier than others, is completed by the next."""
+        marks = self.wh.read("meta", "balance_staged_loads", MARK_SCHEMA)
+        loads = self.spark.createDataFrame([(x,) for x in self.wh.loads("landing", "balance_lines")], MARK_SCHEMA)
+        todo = [r["load"] for r in loads.join(marks, "load", "left_anti").collect()]
+        landing = self.wh.read("landing", "balance_lines", LANDING_SCHEMA, todo)
         stored = self.wh.read("staging", "balance_lines", STAGING_SCHEMA)
-        batch = self.wh.materialize(staging_rows(self.unstaged_landing()), "staging-batch")
-        added = self.wh.materialize(insert_if_absent(batch, stored, ["row_id"]), "staging-added")
-        self.wh.append(added, "staging", "balance_lines")
-        self.wh.append(self.spark.createDataFrame([(run_ts,)], MARK_SCHEMA), "meta", "balance_staging_marks")
+        added = self.wh.append(insert_if_absent(staging_rows(landing), stored, ["row_id"]), "staging", "balance_lines")
+        self.wh.append(self.spark.createDataFrame([(x,) for x in todo], MARK_SCHEMA), "meta", "balance_staged_loads")
         return added
 
     def merge(self, run_ts: datetime) -> DataFrame:
@@ -438,8 +431,6 @@ class BalanceLoad:
         An empty staging leaves the fact as it is."""
         staging = self.wh.read("staging", "balance_lines", STAGING_SCHEMA)
         fact = self.fact()
-        if staging.limit(1).count() == 0:
-            return fact
         nxt = fact_merge(staging, fact, run_ts)
         v = self.wh.write_next(nxt, "atomic", "fact_balance_sheet")
         return self.spark.read.schema(FACT_SCHEMA).parquet(f"{self.wh.path('atomic', 'fact_balance_sheet')}/v={v}")
@@ -456,7 +447,7 @@ def _inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS))
+    return read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS)
 
 
 def balance_header_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:

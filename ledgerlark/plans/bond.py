@@ -100,8 +100,10 @@ def upsert_atomic(staging: DataFrame, atomic: DataFrame) -> DataFrame:
 
 
 class BondLoad:
-    def __init__(self, spark: SparkSession, warehouse: Warehouse):
-        self.spark, self.wh = spark, warehouse
+    """``atomic_seed`` is the atomic table as it stood before this warehouse was used."""
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, atomic_seed: DataFrame | None = None):
+        self.spark, self.wh, self.seed = spark, warehouse, atomic_seed
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
         """Quarantine bad pages and rows and append unseen quotes to staging;
@@ -112,7 +114,7 @@ class BondLoad:
 
     def sync(self) -> DataFrame:
         staging = self.wh.read("staging", "bond", BOND_SCHEMA)
-        atomic = self.wh.read_current("atomic", "bond", BOND_SCHEMA)
+        atomic = self.wh.read_current("atomic", "bond", BOND_SCHEMA, self.seed)
         v = self.wh.write_next(upsert_atomic(staging, atomic), "atomic", "bond")
         return self.spark.read.schema(BOND_SCHEMA).parquet(f"{self.wh.path('atomic', 'bond')}/v={v}")
 
@@ -130,7 +132,7 @@ def yield_curve(q: DataFrame) -> DataFrame:
     # the page itself, which spreads a hot group over its pages.
     last = x.groupBy("country", "fetch_day").agg(F.max(F.struct("fetched_at", "doc_idx")).alias("_last"))
     last = last.select("country", "fetch_day", F.col("_last.fetched_at").alias("fetched_at"), F.col("_last.doc_idx").alias("doc_idx"))
-    x = x.where(F.col("tenor").isin(CURVE_TENORS)).join(last, on=["country", "fetch_day", "fetched_at", "doc_idx"], how="left_semi")
+    x = x.join(last, on=["country", "fetch_day", "fetched_at", "doc_idx"], how="left_semi")
     pivot = x.groupBy("country", "fetch_day").pivot("tenor", CURVE_TENORS).agg(
         F.min(F.struct("table_pos", "row_pos", "yield_value")).getField("yield_value")
     )
@@ -189,6 +191,12 @@ def bond_atomic_upsert_job(spark: SparkSession, data_dir: str, run_ts: datetime
     return bond_yield_load_job(spark, data_dir, run_ts)
 
 
+def bond_warehouse_resync_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
+    """Upsert the quotes of all stored pages into the bond table of earlier runs."""
+    load = BondLoad(spark, fresh_warehouse(spark, "bond-load", warehouse_root), read_table(spark, data_dir, "bond_atomic"))
+    return load.run(_pages(spark, data_dir), run_ts)
+
+
 def bond_yield_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return yield_curve(quotes(_pages(spark, data_dir)))
 

@@ -21,14 +21,11 @@ def fresh_warehouse(spark: SparkSession, label: str, root: str | None = None) ->
 
 def append_new(wh: Warehouse, rows: DataFrame, layer: str, table: str, key: list[str], schema) -> DataFrame:
     """Insert-only load: append the rows whose key the stored table lacks and
-    return them, materialised so that they do not change once stored."""
+    return them as stored."""
     from ledgerlark.operators import insert_if_absent
 
     stored = wh.read(layer, table, schema)
-    batch = wh.materialize(rows.select(*schema.names), f"{table}-batch")
-    added = wh.materialize(insert_if_absent(batch, stored, key), f"{table}-added")
-    wh.append(added, layer, table)
-    return added
+    return wh.append(insert_if_absent(rows.select(*schema.names), stored, key), layer, table)
 
 
 def approx_rank_quantiles(values: Column, quantiles: list[float]) -> Column:

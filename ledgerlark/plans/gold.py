@@ -103,10 +103,11 @@ def mirror_actions(staging: DataFrame, atomic: DataFrame) -> DataFrame:
 
 
 class GoldLoad:
-    """Gold load against a warehouse: staging append, then atomic mirror."""
+    """Gold load against a warehouse: staging append, then atomic mirror.
+    ``atomic_seed`` is the atomic table as it stood before this warehouse was used."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse):
-        self.spark, self.wh = spark, warehouse
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, atomic_seed: DataFrame | None = None):
+        self.spark, self.wh, self.seed = spark, warehouse, atomic_seed
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
         """Quarantine unusable rows and append unseen quotes to staging; each
@@ -117,7 +118,7 @@ class GoldLoad:
 
     def sync(self, run_ts: datetime) -> DataFrame:
         staging = self.wh.read("staging", "gold", GOLD_SCHEMA)
-        atomic = self.wh.read_current("atomic", "gold", GOLD_SCHEMA)
+        atomic = self.wh.read_current("atomic", "gold", GOLD_SCHEMA, self.seed)
         v = self.wh.write_next(mirror_atomic(staging, atomic, run_ts), "atomic", "gold")
         return self.spark.read.schema(GOLD_SCHEMA).parquet(f"{self.wh.path('atomic', 'gold')}/v={v}")
 
@@ -155,6 +156,12 @@ def gold_price_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = R
     return load.run(_pages(spark, data_dir), run_ts)
 
 
+def gold_warehouse_resync_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
+    """Bring the gold table of earlier runs in line with all stored pages."""
+    load = GoldLoad(spark, fresh_warehouse(spark, "gold-load", warehouse_root), read_table(spark, data_dir, "gold_atomic"))
+    return load.run(_pages(spark, data_dir), run_ts)
+
+
 def gold_mirror_counts_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS) -> DataFrame:
     """Actions of one mirror run starting from an empty atomic table."""
     staging = staging_rows(quotes(_pages(spark, data_dir)), run_ts)

@@ -98,12 +98,15 @@ def blocks(pages: DataFrame, prefix: str = DEFAULT_PREFIX, last: DataFrame | Non
     )
 
 
-def staging_rows(b: DataFrame, run_ts: datetime) -> DataFrame:
+def first_entries(b: DataFrame) -> DataFrame:
     """Entries with a title and a link, the first per news id by crawl date,
     site, report type, page and block."""
     ok = b.where(F.col("title").isNotNull() & F.col("link").isNotNull())
-    first = dedup_first(ok, ["news_id"], ["crawl_date", "site", "report_type", "page", "block_pos"])
-    return first.select("news_id", "report_type", "title", "date_publish", "link", ts_lit(run_ts).alias("date_update"))
+    return dedup_first(ok, ["news_id"], ["crawl_date", "site", "report_type", "page", "block_pos"])
+
+
+def staging_rows(b: DataFrame, run_ts: datetime) -> DataFrame:
+    return first_entries(b).select("news_id", "report_type", "title", "date_publish", "link", ts_lit(run_ts).alias("date_update"))
 
 
 def history_from_snapshots(b: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -123,8 +126,7 @@ def history_from_snapshots(b: DataFrame, by: list[str] | None = None) -> DataFra
     first = dedup_first(b, [*by, "crawl_date", "news_id"], [c for c in ["site", "report_type", "page", "block_pos"] if c not in by])
     snaps = first.select(*by, "crawl_date").distinct()
     # Snapshot numbers and each snapshot's successor. The number of crawl
-    # dates per ``by`` value is bounded by the calendar, so this small frame
-    # is broadcast.
+    # dates per ``by`` value is bounded by the calendar.
     order = Window.partitionBy(*by).orderBy("crawl_date")
     snaps = snaps.select(
         *by,
@@ -133,7 +135,7 @@ def history_from_snapshots(b: DataFrame, by: list[str] | None = None) -> DataFra
         F.lead("crawl_date").over(order).alias("next_date"),
         F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("max_k"),
     )
-    x = first.join(F.broadcast(snaps), on=[*by, "crawl_date"])
+    x = first.join(snaps, on=[*by, "crawl_date"])
     key = [*by, "news_id"]
     w = Window.partitionBy(*key).orderBy("k")
     prev_same = F.lit(True)

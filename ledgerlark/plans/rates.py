@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.functions import feed_date, hash_key
-from ledgerlark.operators import dedup_first
+from ledgerlark.operators import dedup_first, insert_if_absent
 from ledgerlark.plans.common import append_new, approx_rank_quantiles, fresh_warehouse, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.tables import Warehouse, read_table
 
 DOC_SCHEMA = (
-    "result string, `error-type` string, base_code string, time_last_update_utc string, "
-    "time_next_update_utc string, conversion_rates map<string,double>"
+    "result string, base_code variant, time_last_update_utc variant, "
+    "time_next_update_utc variant, conversion_rates map<string,variant>"
 )
 RATE_SCHEMA = T.StructType(
     [
@@ -39,17 +39,30 @@ USD, VND = "USD", "VND"
 DEFAULT_THRESHOLD = 0.01
 
 
+_NUMBER = r"\A(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
+
+
+def _only(body: str, kind: str):
+    """The one JSON value that the text holds, or null. Spark's reader stops after
+    the first value; as an array's only element, text that follows is an error."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(values) == 1, values[0])
+
+
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """Distinct documents with their JSON parsed: ``obj`` (null when the body
     is not a JSON object) and ``doc`` (the typed fields)."""
     d = docs.dropDuplicates(["doc_idx"])
+    doc = _only("body", f"struct<{DOC_SCHEMA.replace(' ', ':').replace(',:', ', ')}>")
+    text = {c: F.when(F.schema_of_variant(doc[c]) == "STRING", F.variant_get(doc[c], "$", "string")) for c in ("base_code", "time_last_update_utc", "time_next_update_utc")}
+    rates = F.transform_values(doc["conversion_rates"], lambda _, v: F.when(F.schema_of_variant(v).rlike(_NUMBER), F.try_variant_get(v, "$", "double")))
     return d.select(
         "doc_idx",
         "fetched_at",
         "status",
         "body",
-        F.from_json("body", "map<string,string>").alias("obj"),
-        F.from_json("body", DOC_SCHEMA).alias("doc"),
+        _only("body", "map<string,string>").alias("obj"),
+        F.struct(doc["result"].alias("result"), *(t.alias(c) for c, t in text.items()), rates.alias("conversion_rates")).alias("doc"),
     )
 
 
@@ -103,7 +116,7 @@ def rate_rows(docs: DataFrame) -> DataFrame:
 def doc_errors(docs: DataFrame) -> DataFrame:
     """Documents that give no rates, with the reason."""
     p = parsed_documents(docs).where(~usable_document())
-    is_json = F.col("obj").isNotNull() | F.get_json_object("body", "$").isNotNull()
+    is_json = F.col("obj").isNotNull() | _only("body", "variant").isNotNull()
     reason = (
         F.when(~is_json, F.lit("malformed_json"))
         .when(F.col("doc.result") == "error", F.lit("error_result"))
@@ -114,9 +127,8 @@ def doc_errors(docs: DataFrame) -> DataFrame:
 
 def value_rejects(docs: DataFrame) -> DataFrame:
     """Entries of ``conversion_rates`` whose value is neither a number nor
-    null: text, booleans, arrays or objects. Such a value makes the rate
-    object unreadable as numbers, so the whole document gives no rates; this
-    names the entries to blame. Every entry of the object is listed in order,
+    null: text, booleans, arrays or objects. Such an entry
+    has no rate. Every entry of the object is listed in order,
     repeated keys included, with its JSON type and its raw JSON text.
 
     The object is read as a variant, so types come from the JSON itself and
@@ -147,18 +159,23 @@ def staging_rows(rows: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 class RateLoad:
-    """Exchange-rate load: insert-only into staging, then insert-only into atomic."""
+    """Exchange-rate load: insert-only into staging, then insert-only into atomic.
+    ``atomic_seed`` is the atomic table as it stood before this warehouse was used."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse):
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, atomic_seed: DataFrame | None = None):
         self.spark, self.wh = spark, warehouse
+        self.seed = spark.createDataFrame([], RATE_SCHEMA) if atomic_seed is None else atomic_seed.select(*RATE_SCHEMA.names)
+
+    def atomic(self) -> DataFrame:
+        return self.seed.union(self.wh.read("atomic", "rate", RATE_SCHEMA))
 
     def run(self, docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict[str, int]]:
         self.wh.append(doc_errors(docs), "quarantine", "rate_docs")
         staged = append_new(self.wh, staging_rows(rate_rows(docs), run_ts), "staging", "rate", ["id"], RATE_SCHEMA)
         all_staging = self.wh.read("staging", "rate", RATE_SCHEMA)
-        atomic_added = append_new(self.wh, all_staging, "atomic", "rate", ["id"], RATE_SCHEMA)
+        atomic_added = self.wh.append(insert_if_absent(all_staging, self.atomic(), ["id"]), "atomic", "rate")
         counts = {"staging": staged.count(), "atomic": atomic_added.count()}
-        return self.wh.read("atomic", "rate", RATE_SCHEMA), counts
+        return self.atomic(), counts
 
 
 def vnd_cross(staging: DataFrame) -> DataFrame:
@@ -266,3 +283,9 @@ def rate_change_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_consistency_check_job(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     return consistency_check(_staged(spark, data_dir), threshold)
+
+
+def rate_warehouse_resync_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
+    """Add the rates of all stored documents that the rate table of earlier runs lacks."""
+    load = RateLoad(spark, fresh_warehouse(spark, "rate-load", warehouse_root), read_table(spark, data_dir, "rate_atomic"))
+    return load.run(read_table(spark, data_dir, "rate_docs"), run_ts)[0]

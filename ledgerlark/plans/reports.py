@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.operators import dedup_first
 from ledgerlark.plans.balance import GRID_COLUMNS, balance_lines, sheet_body
 from ledgerlark.plans.common import approx_rank_quantiles
-from ledgerlark.sources.tables import read_table, spread
+from ledgerlark.sources.tables import read_table
 
 DEFAULT_COMPANY = "company"
 
@@ -112,7 +113,7 @@ def rollup_check(lines: DataFrame) -> DataFrame:
     of its direct child lines, level by level (``111`` -> ``110`` -> ``100``),
     and whether they agree. Lines of one sheet are summed only within that
     sheet, so different companies are never mixed."""
-    x = lines.select("file_id", "sheet_idx", "period", "code", "end_of_period", "begin_of_period")
+    x = dedup_first(lines, ["file_id", "sheet_idx", "period", "code"], ["row_idx"])  # a repeated line counts once
     x = x.withColumn("parent", parent_code(F.col("code")))
     children = (
         x.where(F.col("parent").isNotNull())
@@ -144,17 +145,15 @@ def rollup_check(lines: DataFrame) -> DataFrame:
 
 def dedup_parent(x: DataFrame) -> DataFrame:
     """The first line of each code per sheet and period stands for the parent."""
-    from ledgerlark.operators import dedup_first
-
-    p = x.select("file_id", "sheet_idx", "period", F.col("code").try_cast("int").alias("parent"), "end_of_period", "begin_of_period")
+    p = x.select("file_id", "sheet_idx", "period", F.col("code").try_cast("int").alias("parent"), "row_idx", "end_of_period", "begin_of_period")
     p = p.where(F.col("parent").isNotNull())
-    first = dedup_first(p, ["file_id", "sheet_idx", "period", "parent"], ["end_of_period", "begin_of_period"])
+    first = dedup_first(p, ["file_id", "sheet_idx", "period", "parent"], ["row_idx"])
     return first.select("file_id", "sheet_idx", "period", "parent", F.col("end_of_period").alias("parent_end"), F.col("begin_of_period").alias("parent_begin"))
 
 
 # ------------------------------------------------------- jobs over a data folder
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balance_lines(sheet_body(spread(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS))))
+    return balance_lines(sheet_body(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS)))
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:

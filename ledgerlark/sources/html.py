@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from ledgerlark.session import ship_package
-from ledgerlark.sources.tables import spread
 
 VOID_ELEMENTS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr",
@@ -130,8 +129,7 @@ def extract_rows(
     """Run ``walker`` on every page and emit one output row per tuple it
     returns, after the ``keep`` columns of the page's row.
 
-    Only ``keep`` and the body cross into Python; the pages are parsed where
-    their partition lies, with no shuffle."""
+    Only ``keep`` and the body cross into Python."""
     out_schema = T.StructType([df.schema[c] for c in keep] + list(fields))
     names = [f.name for f in fields]
 
@@ -149,9 +147,9 @@ def extract_rows(
             yield pd.DataFrame(cols, columns=keep + names)
 
     ship_package(df.sparkSession)
-    # Parsing is the costly step: pages stored as a few large files are
-    # spread out first; pages that arrive in many partitions parse in place.
-    return spread(df.select(*keep, body_col)).mapInPandas(run, out_schema)
+    # Parsing costs far more than moving pages, so they are dealt out evenly first.
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(*keep, body_col).repartition(width).mapInPandas(run, out_schema)
 
 
 # ------------------------------------------------------------------ walkers

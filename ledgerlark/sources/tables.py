@@ -3,7 +3,7 @@
 Inputs are Parquet tables named ``<name>.parquet`` under a data folder.
 
 A ``Warehouse`` keeps the layer tables under one root. Append-only tables
-(landing, staging, the file ledger) grow by Parquet appends. Tables that a
+(landing, staging, the file ledger) grow by one folder per load. Tables that a
 merge rewrites (atomic tables, histories) are versioned: each merge writes a
 new ``v=<n>`` folder next to the one it read, and readers take the newest
 folder whose write committed (it holds ``_SUCCESS``). A table is never
@@ -26,19 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as the cluster has cores.
-
-    A table stored as a few large files is scanned by a few tasks, which then
-    do all the per-row work. Tables already read in many partitions (the
-    normal case for large inputs) are returned untouched, so this never adds
-    a shuffle at scale."""
-    width = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < width:
-        return df.repartition(width)
-    return df
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,22 +48,24 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     # append-only tables -------------------------------------------------
-    def exists(self, layer: str, table: str) -> bool:
-        return path_exists(self.spark, self.path(layer, table) + "/_SUCCESS")
-
-    def read(self, layer: str, table: str, schema: StructType) -> DataFrame:
-        """The table, or an empty frame of ``schema`` when it was never written."""
-        if not self.exists(layer, table):
+    def loads(self, layer: str, table: str) -> list[str]:
+        """Names of the loads that were written completely."""
+        return self._committed(layer, table, "load=")
+
+    def read(self, layer: str, table: str, schema: StructType, loads: list[str] | None = None) -> DataFrame:
+        """The table, or the rows of some of its loads; an empty frame of
+        ``schema`` when there are none."""
+        loads = self.loads(layer, table) if loads is None else loads
+        if not loads:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(layer, table))
-
-    def create(self, layer: str, table: str, schema: StructType) -> None:
-        """Create an empty table if it does not exist yet."""
-        if not self.exists(layer, table):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(layer, table))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path(layer, table)}/load={x}" for x in loads))
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
+    def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Add the rows of ``df`` as one load and return them as stored. Each load
+        has its own folder and counts once it is complete."""
+        name = uuid.uuid4().hex
+        df.write.parquet(f"{self.path(layer, table)}/load={name}")
+        return self.read(layer, table, df.schema, [name])
 
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once under the warehouse's work folder and read it
@@ -88,29 +77,30 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     # versioned tables ---------------------------------------------------
-    def _versions(self, layer: str, table: str) -> list[int]:
+    def _committed(self, layer: str, table: str, prefix: str, whole: bool = True) -> list[str]:
         fs, p = _fs(self.spark, self.path(layer, table))
         if not fs.exists(p):
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        found = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix)]
+        return [f.getName()[len(prefix):] for f in found if not whole or fs.exists(f.suffix("/_SUCCESS"))]
+
+    def _versions(self, layer: str, table: str) -> list[int]:
+        return sorted(map(int, self._committed(layer, table, "v=")))
 
     def current_version(self, layer: str, table: str) -> int | None:
         v = self._versions(layer, table)
         return v[-1] if v else None
 
-    def read_current(self, layer: str, table: str, schema: StructType) -> DataFrame:
+    def read_current(self, layer: str, table: str, schema: StructType, seed: DataFrame | None = None) -> DataFrame:
+        """The newest version; before the first, ``seed`` or an empty frame."""
         v = self.current_version(layer, table)
         if v is None:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema) if seed is None else seed.select(*schema.names)
         return self.spark.read.schema(schema).parquet(f"{self.path(layer, table)}/v={v}")
 
     def write_next(self, df: DataFrame, layer: str, table: str) -> int:
-        """Write ``df`` as the next version; returns its number."""
-        v = (self.current_version(layer, table) or 0) + 1
+        """Write ``df`` as the next version; returns its number. A number that a
+        failed write has left behind is not used again."""
+        v = max(map(int, self._committed(layer, table, "v=", whole=False)), default=0) + 1
         df.write.mode("errorifexists").parquet(f"{self.path(layer, table)}/v={v}")
         return v

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.plans import balance, bond, gold, listing, rates
-from ledgerlark.plans.common import append_new
+from ledgerlark.plans.common import append_new, ts_lit
 from ledgerlark.sources.tables import Warehouse
 
 STAMP_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.TimestampType())])
@@ -125,9 +125,21 @@ LAST_PAGE_SCHEMA = T.StructType(
 )
 
 
+LISTING_ENTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("crawl_date", T.DateType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("block_pos", T.IntegerType()),
+        *listing.STAGING_SCHEMA.fields,
+    ]
+)
+
+
 def listing_page_stream(spark, source, wh: Warehouse, checkpoint: str, prefix: str = listing.DEFAULT_PREFIX, clock=None, max_files_per_trigger=None) -> DataFrame:
-    """Listing pages as they arrive: report entries with unseen news ids are
-    appended to staging. A page can only be read once the first page of its
+    """Listing pages as they arrive: the report entries of each batch are stored
+    with their place in the crawl, and the earliest of each news id counts, so
+    the result doesn't depend on how pages were dealt over batches. A page can only be read once the first page of its
     listing has given the page count, so pages that arrive before it wait in
     a pending table. History is never synced from a batch alone."""
     stamps = BatchStamps(wh, "listing", clock)
@@ -141,12 +153,12 @@ def listing_page_stream(spark, source, wh: Warehouse, checkpoint: str, prefix: s
         pages = batch.unionByName(pending)
         ready = pages.join(known.select(*listing.PAGE_KEY), on=listing.PAGE_KEY, how="left_semi")
         waiting = pages.join(known.select(*listing.PAGE_KEY), on=listing.PAGE_KEY, how="left_anti")
-        rows = listing.staging_rows(listing.blocks(ready, prefix, last=known), ts)
-        append_new(wh, rows, "staging", "listing", ["news_id"], listing.STAGING_SCHEMA)
+        rows = listing.first_entries(listing.blocks(ready, prefix, last=known))
+        wh.append(rows.select(*LISTING_ENTRY_SCHEMA.names[:-1], ts_lit(ts).alias("date_update")), "staging", "listing_entries")
         wh.write_next(waiting, "meta", "listing_pending")
 
     run_stream(spark, source, schema, checkpoint, process, max_files_per_trigger)
-    return wh.read("staging", "listing", listing.STAGING_SCHEMA)
+    return listing.first_entries(wh.read("staging", "listing_entries", LISTING_ENTRY_SCHEMA)).select(*listing.STAGING_SCHEMA.names)
 
 
 def balance_file_stream(spark, source, sheet_rows: DataFrame, wh: Warehouse, checkpoint: str, ledger_seed: DataFrame | None = None, clock=None, max_files_per_trigger=None) -> DataFrame:

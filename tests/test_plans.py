@@ -45,12 +45,10 @@ def test_history_and_reports_have_no_pairs(spark, sf001):
         assert not any(n in p for n in PAIR_NODES)
 
 
-def test_insert_only_load_does_not_shuffle_stored_keys(spark, sf001):
+def test_insert_only_load_looks_up_batch_keys_first(spark, sf001):
     from ledgerlark.operators import insert_if_absent
 
     stored = read_table(spark, sf001, "balance_fact").select("row_id", "account_nk")
     batch = spark.createDataFrame([("x", 1), ("y", 2)], "row_id string, account_nk int")
     p = plan(insert_if_absent(batch, stored, ["row_id"]))
-    assert "LeftSemi" in p and "BroadcastExchange" in p
-    p_big = plan(insert_if_absent(batch, stored, ["row_id"], broadcast_limit=1))
-    assert "LeftSemi" not in p_big and "LeftAnti" in p_big
+    assert "LeftSemi" in p and "LeftAnti" in p

@@ -2,6 +2,7 @@
 and a run that stopped between two writes is completed by the next one."""
 
 import datetime as dt
+import os
 import tempfile
 
 from ledgerlark.plans import balance, bond, gold, listing, rates
@@ -75,3 +76,47 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = balance.balance_lines(balance.sheet_body(grid))
     b = balance.balance_lines(balance.sheet_body(grid.repartition(13, "row_idx")))
     same(a, b)
+
+
+def test_backdated_run_reaches_the_fact(spark, sf001):
+    files, grid = read_table(spark, sf001, "drive_files"), read_table(spark, sf001, "sheet_rows")
+    seed = dict(ledger_seed=read_table(spark, sf001, "file_ledger"), fact_seed=read_table(spark, sf001, "balance_fact"))
+    wh = warehouse(spark)
+    load = balance.BalanceLoad(spark, wh, **seed)
+    load.run(files.where("crc32(file_id) % 2 = 0"), grid, RUN2)
+    load.run(files, grid, RUN1)
+    landed = balance.staging_rows(wh.read("landing", "balance_lines", balance.LANDING_SCHEMA)).select("row_id")
+    same(landed, wh.read("staging", "balance_lines", balance.STAGING_SCHEMA).select("row_id"))
+
+
+def test_write_after_a_failed_version(spark):
+    wh = warehouse(spark)
+    rows = spark.range(3)
+    assert wh.write_next(rows, "atomic", "t") == 1
+    os.makedirs(f"{wh.path('atomic', 't')}/v=2")  # what a write that stopped leaves
+    assert wh.write_next(rows, "atomic", "t") == 3
+    assert wh.current_version("atomic", "t") == 3
+
+
+def test_resync_with_a_stored_gold_table(spark, sf001):
+    stored = read_table(spark, sf001, "gold_atomic")
+    got = {r["id"]: r for r in gold.gold_warehouse_resync_job(spark, sf001, RUN1).collect()}
+    staged = {r["id"]: r for r in gold.gold_staging_load_job(spark, sf001, RUN1).collect()}
+    old = {r["id"]: r for r in stored.collect()}
+    assert set(got) == set(staged) and set(old) - set(got) and set(got) - set(old)
+    for i, r in got.items():
+        if i not in old:
+            assert r == staged[i]
+        elif any(old[i][c] != staged[i][c] for c in ("loai_vang", "gia_mua", "gia_ban")):
+            assert (r["gia_mua"], r["gia_ban_homqua"], r["ngay"]) == (staged[i]["gia_mua"], staged[i]["gia_ban_homqua"], old[i]["ngay"])
+        else:
+            assert (r["gia_mua_homqua"], r["ngay_update"]) == (old[i]["gia_mua_homqua"], old[i]["ngay_update"])
+
+
+def test_resync_with_stored_bonds_and_rates(spark, sf001):
+    old = read_table(spark, sf001, "bond_atomic")
+    got = bond.bond_warehouse_resync_job(spark, sf001, RUN1)
+    assert old.join(got, "id", "left_anti").count() == 0 and got.count() > old.count()
+    old = read_table(spark, sf001, "rate_atomic").select(*rates.RATE_SCHEMA.names)
+    got = rates.rate_warehouse_resync_job(spark, sf001, RUN1)
+    assert old.exceptAll(got).count() == 0 and got.count() == got.select("id").distinct().count() > old.count()
