@@ -93,11 +93,11 @@ class ItemFinder:
                 _, item, errors = self.items[n]
                 begin = end + 1 - into  # where the item begins if nothing before the piece is edited
                 start = max(0, begin - errors)
-                if start <= tried.get(n, -1):
+                if n in tried and tried[n] <= start <= tried[n] + errors:
                     continue  # a neighbouring piece has led here already
                 if errors and not self._pair_is_near(item, into, first, last, text[max(0, begin + first - 1):begin + last + 1]):
                     continue
-                tried[n] = start + errors
+                tried[n] = start
                 distance, stop = best_match(item, text[start:start + len(item) + 4 * errors])
                 if distance <= errors and distance < found.get(n, (errors + 1, 0))[0]:
                     found[n] = distance, start + stop
