@@ -9,6 +9,7 @@ behind if the space between them is gone, are encoded again; then the sums above
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ledgerlark.llm.tables import over_batches
+from ledgerlark.llm.text_arrays import texts_of
 from ledgerlark.llm.token_ids import TextEncoder
 
 LEAF_CHARS = 400
@@ -72,6 +74,13 @@ def _count(encoder: TextEncoder, texts: list[str]) -> list[int]:
     return [n for _, _, bounds in encoder.encode(pa.array(texts, pa.string())) for n in np.diff(bounds).tolist()]
 
 
+def _parts(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of a few megabytes of text, which bounds what a task holds."""
+    for batch in batches:
+        for texts in texts_of(batch.column(batch.schema.get_field_index(text)), 2 << 20):
+            yield batch.slice(texts.first, len(texts))
+
+
 def _with_columns(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
     columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | new
     return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
@@ -85,7 +94,7 @@ def add_token_trees(docs: DataFrame, tokenizer: str, text: str = "text") -> Data
 
     def step(batches):
         encoder = TextEncoder.of(tokenizer)
-        for batch in batches:
+        for batch in _parts(batches, text):
             texts = [t or "" for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
             starts = [leaf_starts(t) for t in texts]
             counts = _count(encoder, [t[a:b] for t, s in zip(texts, starts, strict=True) for a, b in zip(s, [*s[1:], len(t)], strict=True)])
@@ -105,7 +114,7 @@ def apply_edits(docs: DataFrame, tokenizer: str, text: str = "text", edits: str
     the later one begins after the earlier. No edits, or null, leave a row as it is."""
     def step(batches):
         encoder = TextEncoder.of(tokenizer)
-        for batch in batches:
+        for batch in _parts(batches, text):
             column = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
             texts, trees = column[text].to_pylist(), column["token_tree"].to_pylist()
             starts, changes = column["leaf_starts"].to_pylist(), []
