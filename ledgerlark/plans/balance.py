@@ -32,6 +32,7 @@ from ledgerlark.functions import (
 )
 from ledgerlark.operators import dedup_first, dedup_latest, insert_if_absent, soft_delete_merge
 from ledgerlark.operators.merge import UNCHANGED
+from ledgerlark.plans.common import Landing
 from ledgerlark.session import REPLAY_RUN_TS, fresh_folder
 from ledgerlark.sources.tables import Warehouse, read_table
 
@@ -95,7 +96,6 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
-MARK_SCHEMA = T.StructType([T.StructField("load", T.StringType())])
 
 GRID_COLUMNS = ["file_id", "source_name", "sheet_idx", "row_idx", "cells"]
 
@@ -417,13 +417,12 @@ class BalanceLoad:
         returns the staging rows added. Keys already staged keep their stored
         row. The loads are marked last, by name: a run that stopped before that,
         or one stamped earlier than others, is completed by the next."""
-        marks = self.wh.read("meta", "balance_staged_loads", MARK_SCHEMA)
-        loads = self.spark.createDataFrame([(x,) for x in self.wh.loads("landing", "balance_lines")], MARK_SCHEMA)
-        todo = [r["load"] for r in loads.join(marks, "load", "left_anti").collect()]
-        landing = self.wh.read("landing", "balance_lines", LANDING_SCHEMA, todo)
+        landed = Landing(self.wh, "balance_lines")
+        todo = landed.unstaged()
+        landing = landed.read(LANDING_SCHEMA, todo)
         stored = self.wh.read("staging", "balance_lines", STAGING_SCHEMA)
         added = self.wh.append(insert_if_absent(staging_rows(landing), stored, ["row_id"]), "staging", "balance_lines")
-        self.wh.append(self.spark.createDataFrame([(x,) for x in todo], MARK_SCHEMA), "meta", "balance_staged_loads")
+        landed.mark_staged(todo)
         return added
 
     def merge(self, run_ts: datetime) -> DataFrame:

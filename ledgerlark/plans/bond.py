@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlark.functions import hash_key, last_token, strict_double
 from ledgerlark.operators import dedup_first, dedup_latest, upsert
-from ledgerlark.plans.common import append_new, fresh_warehouse, ts_lit
+from ledgerlark.plans.common import Landing, append_new, fresh_warehouse, parsed_once, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import BOND_ROW_FIELDS, bond_table_rows, extract_rows
 from ledgerlark.sources.tables import Warehouse, read_table
@@ -106,11 +106,17 @@ class BondLoad:
         self.spark, self.wh, self.seed = spark, warehouse, atomic_seed
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        """Quarantine bad pages and rows and append unseen quotes to staging;
-        each page is parsed once."""
+        """Store unseen pages, quarantine bad pages and rows and append unseen
+        quotes to staging; each page is parsed once, whatever is run again."""
+        landing = Landing(self.wh, "bond_pages")
+        landing.land(pages, "doc_idx")
+        todo = landing.unstaged()
+        pages = landing.read(pages.schema, todo)
         cands = self.wh.materialize(candidate_rows(pages), "bond-candidates")
         self.wh.append(rejects(pages, cands), "quarantine", "bond_rows")
-        return append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "bond", ["id"], BOND_SCHEMA)
+        added = append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "bond", ["id"], BOND_SCHEMA)
+        landing.mark_staged(todo)
+        return added
 
     def sync(self) -> DataFrame:
         staging = self.wh.read("staging", "bond", BOND_SCHEMA)
@@ -198,7 +204,7 @@ def bond_warehouse_resync_job(spark: SparkSession, data_dir: str, run_ts: dateti
 
 
 def bond_yield_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yield_curve(quotes(_pages(spark, data_dir)))
+    return yield_curve(parsed_once(quotes(_pages(spark, data_dir)), "bond-quotes"))
 
 
 def bond_change_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +212,7 @@ def bond_change_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bond_spread_to_benchmark_job(spark: SparkSession, data_dir: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
-    return spread_to_benchmark(yield_curve(quotes(_pages(spark, data_dir))), benchmark)
+    return spread_to_benchmark(bond_yield_curve_job(spark, data_dir), benchmark)
 
 
 def bond_latest_yields_job(spark: SparkSession, data_dir: str) -> DataFrame:

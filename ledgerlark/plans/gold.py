@@ -16,7 +16,7 @@ from ledgerlark.functions import decimal_text, md5_concat
 from ledgerlark.functions.text import UNICODE_SPACES
 from ledgerlark.operators import change_counts, dedup_first, mirror, pair_rows
 from ledgerlark.operators.merge import _action
-from ledgerlark.plans.common import append_new, approx_rank_quantiles, fresh_warehouse, ts_lit
+from ledgerlark.plans.common import Landing, append_new, approx_rank_quantiles, fresh_warehouse, parsed_once, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import GOLD_ROW_FIELDS, extract_rows, gold_table_rows
 from ledgerlark.sources.tables import Warehouse, read_table
@@ -110,11 +110,17 @@ class GoldLoad:
         self.spark, self.wh, self.seed = spark, warehouse, atomic_seed
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        """Quarantine unusable rows and append unseen quotes to staging; each
-        page is parsed once."""
+        """Store unseen pages, quarantine their unusable rows and append unseen
+        quotes to staging; each page is parsed once, whatever is run again."""
+        landing = Landing(self.wh, "gold_pages")
+        landing.land(pages, "doc_idx")
+        todo = landing.unstaged()
+        pages = landing.read(pages.schema, todo)
         cands = self.wh.materialize(candidate_rows(pages), "gold-candidates")
         self.wh.append(rejects(pages, cands), "quarantine", "gold_rows")
-        return append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "gold", ["id"], GOLD_SCHEMA)
+        added = append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "gold", ["id"], GOLD_SCHEMA)
+        landing.mark_staged(todo)
+        return added
 
     def sync(self, run_ts: datetime) -> DataFrame:
         staging = self.wh.read("staging", "gold", GOLD_SCHEMA)
@@ -201,7 +207,7 @@ def yesterday_check(staging: DataFrame) -> DataFrame:
 
 
 def gold_yesterday_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yesterday_check(_staged(spark, data_dir))
+    return yesterday_check(parsed_once(_staged(spark, data_dir), "gold-quotes"))
 
 
 def price_series(staging: DataFrame) -> DataFrame:
@@ -230,7 +236,7 @@ def price_series(staging: DataFrame) -> DataFrame:
 
 
 def gold_price_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_series(_staged(spark, data_dir))
+    return price_series(parsed_once(_staged(spark, data_dir), "gold-quotes"))
 
 
 def price_quantiles(staging: DataFrame) -> DataFrame:

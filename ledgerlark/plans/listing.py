@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerlark.functions import md5_concat
 from ledgerlark.functions.dates import day_month_year
 from ledgerlark.operators import dedup_first, scd2_merge
-from ledgerlark.plans.common import append_new, fresh_warehouse, ts_lit
+from ledgerlark.plans.common import Landing, append_new, fresh_warehouse, parsed_once, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import LISTING_BLOCK_FIELDS, PAGE_LINK_FIELDS, extract_rows, listing_block_rows, page_link_texts
 from ledgerlark.sources.tables import Warehouse, read_table
@@ -191,7 +191,17 @@ class ListingLoad:
         self.spark, self.wh, self.prefix = spark, warehouse, prefix
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
-        return append_new(self.wh, staging_rows(blocks(pages, self.prefix), run_ts), "staging", "listing", ["news_id"], STAGING_SCHEMA)
+        """Store unseen pages and append unseen entries to staging. A listing that
+        gained pages is read whole: its first page, which tells the page count, may
+        have come in another run."""
+        landing = Landing(self.wh, "listing_pages")
+        landing.land(pages, "fetch_id")
+        todo = landing.unstaged()
+        grown = landing.read(pages.schema, todo).select(*PAGE_KEY)
+        entries = blocks(landing.read(pages.schema).join(grown, PAGE_KEY, "left_semi"), self.prefix)
+        added = append_new(self.wh, parsed_once(staging_rows(entries, run_ts), "listing-entries"), "staging", "listing", ["news_id"], STAGING_SCHEMA)
+        landing.mark_staged(todo)
+        return added
 
     def sync(self, run_ts: datetime) -> DataFrame:
         staging = self.wh.read("staging", "listing", STAGING_SCHEMA).select("news_id", *ENTRY_COLUMNS)
@@ -235,13 +245,13 @@ def report_listing_load_job(spark: SparkSession, data_dir: str, run_ts: datetime
 
 
 def listing_history_scd2_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    return history_from_snapshots(blocks(_pages(spark, data_dir), prefix))
+    return history_from_snapshots(parsed_once(blocks(_pages(spark, data_dir), prefix), "listing-blocks"))
 
 
 def listing_history_by_site_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """History kept per site: each site's crawls open and close only that
     site's entries."""
-    return history_from_snapshots(blocks(_pages(spark, data_dir), prefix), by=["site"])
+    return history_from_snapshots(parsed_once(blocks(_pages(spark, data_dir), prefix), "listing-blocks"), by=["site"])
 
 
 # Moment at which ``listing_as_of`` reads the history when no time is given.

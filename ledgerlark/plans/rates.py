@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerlark.functions import feed_date, hash_key
 from ledgerlark.operators import dedup_first, insert_if_absent
-from ledgerlark.plans.common import append_new, approx_rank_quantiles, fresh_warehouse, ts_lit
+from ledgerlark.plans.common import Landing, append_new, approx_rank_quantiles, fresh_warehouse, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.tables import Warehouse, read_table
 
@@ -169,12 +169,25 @@ class RateLoad:
     def atomic(self) -> DataFrame:
         return self.seed.union(self.wh.read("atomic", "rate", RATE_SCHEMA))
 
-    def run(self, docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict[str, int]]:
+    def stage(self, docs: DataFrame, run_ts: datetime) -> DataFrame:
+        """Store unseen documents, quarantine those without rates and append unseen
+        rates to staging; returns the staging rows added."""
+        landing = Landing(self.wh, "rate_docs")
+        landing.land(docs, "doc_idx")
+        todo = landing.unstaged()
+        docs = landing.read(docs.schema, todo)
         self.wh.append(doc_errors(docs), "quarantine", "rate_docs")
-        staged = append_new(self.wh, staging_rows(rate_rows(docs), run_ts), "staging", "rate", ["id"], RATE_SCHEMA)
-        all_staging = self.wh.read("staging", "rate", RATE_SCHEMA)
-        atomic_added = self.wh.append(insert_if_absent(all_staging, self.atomic(), ["id"]), "atomic", "rate")
-        counts = {"staging": staged.count(), "atomic": atomic_added.count()}
+        added = append_new(self.wh, staging_rows(rate_rows(docs), run_ts), "staging", "rate", ["id"], RATE_SCHEMA)
+        landing.mark_staged(todo)
+        return added
+
+    def sync(self) -> DataFrame:
+        """Copy the ids that the atomic table lacks from all of staging; returns them."""
+        staging = self.wh.read("staging", "rate", RATE_SCHEMA)
+        return self.wh.append(insert_if_absent(staging, self.atomic(), ["id"]), "atomic", "rate")
+
+    def run(self, docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict[str, int]]:
+        counts = {"staging": self.stage(docs, run_ts).count(), "atomic": self.sync().count()}
         return self.atomic(), counts
 
 
@@ -247,8 +260,7 @@ def rate_rejects_by_field_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:
-    wh = fresh_warehouse(spark, "rate-load", warehouse_root)
-    return append_new(wh, staging_rows(rate_rows(_docs(spark, data_dir)), run_ts), "staging", "rate", ["id"], RATE_SCHEMA)
+    return RateLoad(spark, fresh_warehouse(spark, "rate-load", warehouse_root)).stage(_docs(spark, data_dir), run_ts)
 
 
 def exchange_rate_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, warehouse_root: str | None = None) -> DataFrame:

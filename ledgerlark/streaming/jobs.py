@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.plans import balance, bond, gold, listing, rates
-from ledgerlark.plans.common import append_new, ts_lit
+from ledgerlark.plans.common import ts_lit
 from ledgerlark.sources.tables import Warehouse
 
 STAMP_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.TimestampType())])
@@ -104,12 +104,12 @@ def rate_doc_stream(spark, source, wh: Warehouse, checkpoint: str, clock=None, m
     ids the atomic table lacks are copied from all of staging. Seen ids are
     remembered in the tables themselves, so they are never forgotten."""
     stamps = BatchStamps(wh, "rate", clock)
+    load = rates.RateLoad(spark, wh)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ts = stamps.stamp(batch_id)
-        wh.append(rates.doc_errors(batch), "quarantine", "rate_docs")
-        append_new(wh, rates.staging_rows(rates.rate_rows(batch), ts), "staging", "rate", ["id"], rates.RATE_SCHEMA)
-        append_new(wh, wh.read("staging", "rate", rates.RATE_SCHEMA), "atomic", "rate", ["id"], rates.RATE_SCHEMA)
+        load.stage(batch, ts)
+        load.sync()
 
     run_stream(spark, source, source.schema(spark), checkpoint, process, max_files_per_trigger)
     return wh.read("atomic", "rate", rates.RATE_SCHEMA)
