@@ -144,7 +144,8 @@ def extract_rows(
                         cols[c].append(vals[i])
                     for c, v in zip(names, tup):
                         cols[c].append(v)
-            yield pd.DataFrame(cols, columns=keep + names)
+            if cols[names[0]]:  # columns of a frame without rows have no usable types
+                yield pd.DataFrame(cols, columns=keep + names)
 
     ship_package(df.sparkSession)
     # Parsing costs far more than moving pages, so they are dealt out evenly first.

@@ -75,3 +75,10 @@ def test_publication_counts(spark):
     rows = [("a", 10, "05/01/2026"), ("b", 10, "31/01/2026"), ("c", 10, "01/02/2026"), ("d", 11, "no date")]
     got = listing.publication_counts(spark.createDataFrame(rows, "news_id string, report_type int, date_publish string")).collect()
     assert {tuple(r) for r in got} == {(10, dt.date(2026, 1, 1), 2), (10, dt.date(2026, 2, 1), 1), (11, None, 1)}
+
+
+def test_pages_without_entries(spark):
+    rows = [("f1", "s", 10, DAY, 1, "<html></html>"), ("f2", "s", 10, DAY, 2, None)]
+    pages = spark.createDataFrame(rows, "fetch_id string, site string, report_type int, crawl_date date, page int, body string")
+    assert listing.blocks(pages).collect() == []
+    assert [r.last_page for r in listing.last_pages(pages).collect()] == [1]

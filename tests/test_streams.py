@@ -94,6 +94,27 @@ def test_listing_stream_waits_for_first_pages(spark, sf001):
     assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
+def test_listing_stream_does_not_depend_on_batches(spark, sf001):
+    from ledgerlark.plans import listing
+    from ledgerlark.streaming import listing_page_stream
+
+    # one page on two sites, so each entry has two places; the later site arrives first
+    t = pq.read_table(f"{sf001}/listing_pages.parquet").to_pandas()
+    page = t[(t["page"] == 1) & (t["status"] == 200)].sort_values("body", key=lambda b: b.str.len()).iloc[-1:]
+    folder = tempfile.mkdtemp(prefix="sites-in-")
+    schema = pq.read_schema(f"{sf001}/listing_pages.parquet")
+    import pyarrow as pa
+
+    for i, (site, kind) in enumerate([("b", 11), ("a", 12)]):
+        one = page.assign(site=site, report_type=kind, fetch_id=page["fetch_id"] + i)
+        pq.write_table(pa.Table.from_pandas(one, schema=schema, preserve_index=False), os.path.join(folder, f"pages-{i}.parquet"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="sites-wh-"))
+    out = listing_page_stream(spark, Source(folder, "pages-*.parquet"), wh, os.path.join(wh.root, "_cp"), max_files_per_trigger=1)
+    expected = listing.staging_rows(listing.blocks(spark.read.parquet(folder)), dt.datetime(2026, 1, 1))
+    _compare(out, expected, {"date_update"})
+    assert {r.report_type for r in out.collect()} == {12}
+
+
 def test_balance_file_stream_restart(spark, sf001):
     from ledgerlark.plans import balance
     from ledgerlark.streaming import balance_file_stream
