@@ -57,9 +57,10 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def segments(units: Units, values: np.ndarray, bounds: np.ndarray, frequent: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same rarest gram: gram, text, first window (place among
-    all values) and number of windows."""
+    all values), number of windows, and whether the gram occurs in them more than once.
+    Only then can a run hold the same window twice."""
     if len(values) < units.length:
-        return tuple(np.zeros(0, t) for t in (np.uint64, int, int, int))
+        return tuple(np.zeros(0, t) for t in (np.uint64, int, int, int, bool))
     grams = gram_hashes(values, units.gram) >> np.uint64(1)
     if frequent is not None:
         grams |= frequent[counter(grams << np.uint64(1))].astype(np.uint64) << np.uint64(63)
@@ -72,7 +73,10 @@ def segments(units: Units, values: np.ndarray, bounds: np.ndarray, frequent: np.
     count = np.diff(np.append(first, len(rarest)))
     owner = np.searchsorted(bounds, first, "right") - 1
     inside = first + units.length <= bounds[owner + 1]
-    return rarest[first][inside], owner[inside], first[inside], count[inside]
+    # a window begins with the gram, and the next one of the run, which lacks this occurrence, has another
+    twice = np.append((grams[:len(rarest) - 1] == rarest[:-1]) & ~changes[1:], False)
+    twice = np.logical_or.reduceat(twice, first)
+    return rarest[first][inside], owner[inside], first[inside], count[inside], twice[inside]
 
 
 def text_number(text: str) -> Column:
@@ -82,7 +86,7 @@ def text_number(text: str) -> Column:
 
 def _segment_rows(docs: DataFrame, units: Units, frequent) -> DataFrame:
     """A row per segment; ``known`` ones repeat an earlier one of the same batch."""
-    names = ["gram", "segment", "doc", "place", "windows", "known"]
+    names = ["gram", "segment", "doc", "place", "windows", "twice", "known"]
 
     def step(batches):
         for batch in batches:
@@ -90,20 +94,20 @@ def _segment_rows(docs: DataFrame, units: Units, frequent) -> DataFrame:
             ids, numbers = (batch.column(i).to_numpy() for i in (0, 1))
             for texts in texts_of(batch.column(2)):
                 values, bounds = units.values(texts)
-                gram, owner, first, count = segments(units, values, bounds, frequent.value)
+                gram, owner, first, count, twice = segments(units, values, bounds, frequent.value)
                 content = span_hashes(values, first, first + count + units.length - 1)
                 owner = owner + texts.first
-                parts.append((gram.view(np.int64), content.view(np.int64), ids[owner], (numbers[owner] << _START_BITS) + first - bounds[owner - texts.first], count))
-            gram, content, doc, place, count = (np.concatenate(p) for p in zip(*parts, strict=True))
+                parts.append((gram.view(np.int64), content.view(np.int64), ids[owner], (numbers[owner] << _START_BITS) + first - bounds[owner - texts.first], count, twice))
+            gram, content, doc, place, count, twice = (np.concatenate(p) for p in zip(*parts, strict=True))
             order = np.lexsort((place, doc, content))
             fresh = np.r_[True, content[order[1:]] != content[order[:-1]]][:len(order)]
             first = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]  # the earliest equal segment
             again = np.zeros(len(order), bool)
             again[order] = (doc[order] != doc[first]) | (place[order] != place[first])
             gram = np.where(again, mix(place.view(np.uint64) + doc.view(np.uint64)).view(np.int64), gram)  # settled; goes anywhere
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, content, doc, place, count.astype(np.int32), again)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, content, doc, place, count.astype(np.int32), twice, again)], names=names)
 
-    return over_batches(docs.select("doc", "number", "text"), step, "gram long, segment long, doc long, place long, windows int, known boolean")
+    return over_batches(docs.select("doc", "number", "text"), step, "gram long, segment long, doc long, place long, windows int, twice boolean, known boolean")
 
 
 def _shared_windows(segments: DataFrame, docs: DataFrame, units: Units, search: Callable) -> DataFrame:
@@ -171,8 +175,7 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, units: Units, sear
     place, same, gram = F.struct("doc", "place"), Window.partitionBy("gram", "segment"), Window.partitionBy("gram")
     rows = rows.withColumns({"first": F.min(place).over(same), "low": F.min("segment").over(gram), "high": F.max("segment").over(gram)})
     rows = rows.withColumn("settled", F.col("known") | (place != F.col("first")))
-    # more windows than one occurrence of the gram can be in: the segment may repeat itself
-    rows = rows.where(F.expr("settled OR low < high") | (F.col("windows") > units.length - units.gram + 1))
+    rows = rows.where("settled OR low < high OR twice")  # a segment without others may repeat itself
     marks = stored(rows.select("gram", "doc", "place", "windows", "settled"), "segments")
     shared = _shared_windows(marks.where("NOT settled"), docs, units, search)
     runs = marks.where("settled").select("doc", "place", "windows").union(shared)

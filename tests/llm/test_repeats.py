@@ -66,6 +66,22 @@ def test_repeated_substrings(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(data), sum(gone), spans)
 
 
+def test_short_runs_that_no_other_text_has(spark):
+    """Each text repeats itself only, in fewer windows than one gram can be in."""
+    rnd = random.Random(5)
+    others = [" ".join(f"{c}{rnd.random()}" for _ in range(30)) for c in "abcd"]
+    words = ["x " * 25, "one two three " * 8, f"{others[0]} {'y ' * 22}{others[1]}"]
+    docs = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in without_repeated_passages(docs).collect()}
+    assert got == {i: sum(gone) for i, (_, gone) in enumerate(by_plain_scan(list(enumerate(words)), str.split, 20))}
+    assert got[0] == 24 and all(got.values())
+    runs = ["x" * 120, "abcdefg" * 16, f"{others[2]}{'-' * 101}{others[3]}"]
+    docs = spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in without_repeated_substrings(docs).collect()}
+    assert got == {i: sum(gone) for i, (_, gone) in enumerate(by_plain_scan(list(enumerate(runs)), str.encode, 100))}
+    assert got[0] == 119 and all(got.values())
+
+
 def test_suffix_arrays_of_random_strings():
     rnd = random.Random(4)
     for _ in range(400):
