@@ -79,3 +79,24 @@ def test_mixture_and_odd_tables(spark, tokenizer):
     assert all(abs(n - 512) <= 1 for n in share.values()) and len(share) == 120
     assert sum(r.length for r in pack_documents(docs, tokenizer).collect()) == 401 * 401
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer).collect() == []
+
+
+def test_small_sources_are_spread_over_all_windows(spark, tokenizer):
+    rows = [(i, "word " * 99, f"s{i % 300}" if i < 1200 else "tiny" if i < 1202 else "big", "") for i in range(2400)]
+    docs, windows, places = spark.createDataFrame(rows, SCHEMA), defaultdict(lambda: defaultdict(int)), defaultdict(set)
+    for r in pack_documents(docs, tokenizer, size=1024).collect():
+        windows[r.sequence_id][r.source] += r.length
+        places[r.source].add(r.sequence_id)
+    full = [w for w in windows.values() if sum(w.values()) == 1024]
+    assert sum(sum(w.values()) for w in windows.values()) == 2400 * 100
+    assert all(len(w) > 10 and abs(w["big"] - 511) < 9 for w in full[:-3])
+    assert all(max(places[f"s{i}"]) - min(places[f"s{i}"]) > len(full) / 2 for i in range(300))
+
+
+def test_targets_of_small_sources(spark, tokenizer):
+    rows = [(i, "word " * 99, "small" if i < 2 else f"s{i}" if i < 12 else "big", "") for i in range(4000)]
+    share = defaultdict(int)
+    for r in pack_documents(spark.createDataFrame(rows, SCHEMA), tokenizer, size=1024, targets={"small": 0.125, "big": 0.875}).collect():
+        share[r.sequence_id, r.source] += r.length
+    assert share[0, "small"] == 128 and share[0, "big"] == 896
+    assert min(s for s, name in share if name.startswith("s") and name != "small") > 300
