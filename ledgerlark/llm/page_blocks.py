@@ -12,6 +12,7 @@ import numpy as np
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 _UNSEEN = frozenset("head noscript script select style svg template textarea title".split())
 
 
@@ -39,7 +40,14 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(path, text, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """A head without an end tag ends where something begins that can't stand in it."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.end_head()
         if tag not in _INLINE:
             self.end_block()
             names = [t for t, _ in self.open]
@@ -57,6 +65,8 @@ class _Reader(HTMLParser):
             del self.open[len(names) - 1 - names[::-1].index(tag):]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         tags = {t for t, _ in self.open}
         if not tags & _UNSEEN:
             self.parts.append(data)

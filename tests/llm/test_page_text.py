@@ -32,3 +32,9 @@ def test_blocks():
     assert [(b.text, b.path) for b in read_blocks(page)] == [
         ("a & b", ("div", "main", "body", "x")), ("c", ("div", "main", "body", "x")), ("de", ("div", "main", "body", "x", "p")),
         ("f", ("div", "main", "body", "x", "p")), ("g", ("div", "main", "body", "x", "table", "tr", "td")), ("h", ())]
+
+
+def test_heads_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>no</title>\n<style>no</style><noscript><img src=x></noscript>"
+    for page in ("<body><p>a</p>b", "<p>a</p>b", "a<p></p>b", "</head><body><p>a</p>b"):
+        assert [b.text for b in read_blocks(head + page)] == ["a", "b"], page
