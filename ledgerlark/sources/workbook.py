@@ -112,20 +112,36 @@ def decode_xlsx(content: bytes) -> list[tuple[int, int, list[str | None]]]:
     return out
 
 
+def _decoded(content: bytes | None) -> tuple[list, str | None]:
+    """The file's grid, or the reason why it has none."""
+    try:
+        return decode_xlsx(bytes(content)), None
+    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, TypeError) as e:
+        return [], f"{type(e).__name__}: {e}"
+
+
+def decode_failures(files: DataFrame) -> DataFrame:
+    """``file_id`` and ``reason`` of each file that ``decode_workbooks`` cannot decode."""
+    ship_package(files.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            reasons = [(fid, _decoded(content)[1]) for fid, content in zip(pdf["file_id"], pdf["content"])]
+            yield pd.DataFrame([r for r in reasons if r[1] is not None], columns=["file_id", "reason"])
+
+    return files.select("file_id", "content").mapInPandas(run, "file_id string, reason string")
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Sheet grids of workbook files ``(file_id, source_name, content)``.
-    A file that cannot be decoded gives no rows."""
+    A file that cannot be decoded gives no rows; ``decode_failures`` lists it."""
     ship_package(files.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for fid, name, content in zip(pdf["file_id"], pdf["source_name"], pdf["content"]):
-                try:
-                    grid = decode_xlsx(bytes(content))
-                except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, TypeError):
-                    continue
-                rows.extend((fid, name, s, r, cells) for s, r, cells in grid)
+                rows.extend((fid, name, s, r, cells) for s, r, cells in _decoded(content)[0])
             yield pd.DataFrame(rows, columns=GRID_SCHEMA.names)
 
     return files.select("file_id", "source_name", "content").mapInPandas(run, GRID_SCHEMA)

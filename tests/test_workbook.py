@@ -6,7 +6,7 @@ import tempfile
 import zipfile
 
 from ledgerlark.plans.balance import balance_lines, sheet_body
-from ledgerlark.sources.workbook import decode_workbooks, decode_xlsx, list_workbook_files
+from ledgerlark.sources.workbook import decode_failures, decode_workbooks, decode_xlsx, list_workbook_files
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -74,6 +74,14 @@ def test_workbooks_to_lines(spark):
     assert lines["110"]["period"] == 20250930
 
 
+def test_unreadable_workbooks_are_listed(spark):
+    # the unreadable contents are made up for this test
+    files = [("good", "a.xlsx", balance_workbook()), ("old", "b.xls", b"\xd0\xcf\x11\xe0 not a zip"), ("none", "c.xlsx", None)]
+    files = spark.createDataFrame(files, "file_id string, source_name string, content binary")
+    assert {r.file_id: r.reason.split(":")[0] for r in decode_failures(files).collect()} == {"old": "BadZipFile", "none": "TypeError"}
+    assert {r.file_id for r in decode_workbooks(files).collect()} == {"good"}
+
+
 def test_folder_listing(spark):
     folder = tempfile.mkdtemp(prefix="drive-")
     for name, data in [("a_20250331.XLSX", balance_workbook()), ("b.xls", b"x"), ("c.pdf", b"%PDF"), ("d.csv", b"a,b")]:
