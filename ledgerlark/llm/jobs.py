@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerlark.llm.byte_dedup import without_repeated_substrings
 from ledgerlark.llm.decontaminate import find_test_items
+from ledgerlark.llm.fill_in_middle import fill_in_middle, restored_text
 from ledgerlark.llm.near_copies import near_copy_groups
 from ledgerlark.llm.packing import pack_documents
 from ledgerlark.llm.page_text import main_texts
 from ledgerlark.llm.passage_dedup import without_repeated_passages
 from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts
 from ledgerlark.llm.secret_scan import BASE_RULES, find_secrets, kind_count, span_list
+from ledgerlark.llm.top_matches import top_matches
 from ledgerlark.llm.url_rules import judge_urls
 from ledgerlark.sources.tables import read_table
 
@@ -69,3 +71,15 @@ def main_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
     texts = main_texts(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), keep=("url",))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth one."""
+    return top_matches(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 100 == 0)
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle examples, with digests of these and of the texts
+    rebuilt from them."""
+    cut = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
