@@ -6,7 +6,7 @@ and a target and return the target's next state; writing it is the caller's
 """
 
 from ledgerlark.operators.dedup import dedup_first, dedup_latest, distinct_keys
-from ledgerlark.operators.joins import matched_rows, new_rows, vanished_rows
+from ledgerlark.operators.joins import latest_before, matched_rows, new_rows, vanished_rows
 from ledgerlark.operators.merge import (
     change_counts,
     changed,
@@ -25,6 +25,7 @@ __all__ = [
     "dedup_latest",
     "distinct_keys",
     "insert_if_absent",
+    "latest_before",
     "matched_rows",
     "mirror",
     "new_rows",

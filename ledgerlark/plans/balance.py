@@ -120,13 +120,14 @@ def upload_header_rows(sheet_rows: DataFrame, marker: str = UPLOAD_HEADER_MARKER
 
 
 def sheet_body(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Rows below each sheet's header, first four cells named by position."""
+    """Rows below each sheet's header, first four cells named by position. Further
+    columns of ``sheet_rows`` and ``headers`` stay."""
     if headers is None:
         headers = header_rows(sheet_rows)
     rows = sheet_rows.join(headers, on=["file_id", "sheet_idx"], how="inner").where(
         F.col("row_idx") > F.col("header_row")
     )
-    extra = [c for c in sheet_rows.columns if c not in GRID_COLUMNS]
+    extra = [c for c in rows.columns if c not in [*GRID_COLUMNS, "header_row"]]
     return rows.select(
         "file_id",
         "source_name",

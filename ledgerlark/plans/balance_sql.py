@@ -12,12 +12,12 @@ _TRIM = "regexp_replace(X, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
 RUN_TS = "TIMESTAMP '2026-01-01 00:00:00'"
 
 
-def _trim(x: str) -> str:
+def trimmed(x: str) -> str:
     return _TRIM.replace("X", x, 1)
 
 
 def _raw_amount(x: str) -> str:
-    return f"regexp_replace({_trim(x)}, '[ .,]', '', 'g')"
+    return f"regexp_replace({trimmed(x)}, '[ .,]', '', 'g')"
 
 
 def _amount_ok(x: str) -> str:
@@ -54,7 +54,7 @@ BODY_CTE = """body AS (
 
 PARSED_CTE = f"""parsed AS (
   SELECT *, CAST(nullif(regexp_extract(source_name, '([0-9]{{8}})', 1), '') AS INTEGER) AS period,
-         {_trim('code')} AS tcode,
+         {trimmed('code')} AS tcode,
          {_null_or_zero('closing')} AND {_null_or_zero('opening')} AS no_amount
   FROM body
 )"""
@@ -62,7 +62,7 @@ PARSED_CTE = f"""parsed AS (
 LINES_CTE = f"""lines AS (
   SELECT md5(source_name || '|' || tcode || '|' || CAST(period AS VARCHAR)) AS unique_id,
          file_id, source_name, sheet_idx, row_idx,
-         nullif({_trim('label')}, '') AS account_name, tcode AS code,
+         nullif({trimmed('label')}, '') AS account_name, tcode AS code,
          {_bounded('closing')} AS end_of_period, {_bounded('opening')} AS begin_of_period,
          'Cân đối kế toán' AS report_type, period
   FROM parsed
