@@ -150,11 +150,15 @@ def change_check(q: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     return q.where(F.abs(gap) > tolerance).select("doc_idx", "table_pos", "row_pos", "name", "yield_value", "previous", "change", gap.alias("gap"))
 
 
-def spread_to_benchmark(curve: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+def long_curve(curve: DataFrame) -> DataFrame:
+    """The curve with one row per country, day and quoted tenor."""
     stack = ", ".join(f"'{t}', y_{t.lower()}" for t in CURVE_TENORS)
-    long = curve.select("country", "fetch_day", F.expr(f"stack({len(CURVE_TENORS)}, {stack}) as (tenor, yield_value)")).where(
-        F.col("yield_value").isNotNull()
-    )
+    rows = curve.select("country", "fetch_day", F.expr(f"stack({len(CURVE_TENORS)}, {stack}) as (tenor, yield_value)"))
+    return rows.where(F.col("yield_value").isNotNull())
+
+
+def spread_to_benchmark(curve: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    long = long_curve(curve)
     bench = long.where(F.col("country") == benchmark).select("fetch_day", "tenor", F.col("yield_value").alias("benchmark_yield"))
     return (
         long.where(F.col("country") != benchmark)
