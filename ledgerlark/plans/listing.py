@@ -22,9 +22,6 @@ from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import LISTING_BLOCK_FIELDS, PAGE_LINK_FIELDS, extract_rows, listing_block_rows, page_link_texts
 from ledgerlark.sources.tables import Warehouse, read_table
 
-# Link prefix used when a caller names none; a link is prefix + report type +
-# '/vi/' + the block's href.
-DEFAULT_PREFIX = "https://ir.example/document/"
 REPORT_TYPES = [10, 11, 12]
 PAGE_KEY = ["site", "report_type", "crawl_date"]
 ENTRY_COLUMNS = ["report_type", "title", "date_publish", "link"]
@@ -79,13 +76,15 @@ def page_requests(pages: DataFrame, last: DataFrame | None = None) -> DataFrame:
     )
 
 
-def blocks(pages: DataFrame, prefix: str = DEFAULT_PREFIX, last: DataFrame | None = None) -> DataFrame:
+def blocks(pages: DataFrame, prefix: str | None = None, last: DataFrame | None = None) -> DataFrame:
     """Report entries of every requested page (page within the listing's page
-    count). ``news_id`` is md5 of title followed by the publication date."""
+    count). ``news_id`` is md5 of title followed by the publication date. Links begin
+    with ``prefix``, or with the document folder of the page's site."""
     last = last_pages(pages) if last is None else last
     inside = pages.join(last, on=PAGE_KEY).where(F.col("page") <= F.col("last_page"))
     rows = extract_rows(inside, "body", listing_block_rows, LISTING_BLOCK_FIELDS, ["fetch_id", *PAGE_KEY, "page"])
-    link = F.concat(F.lit(prefix), F.col("report_type").cast("string"), F.lit("/vi/"), F.col("href"))
+    folder = F.concat(F.lit("https://"), "site", F.lit("/document/")) if prefix is None else F.lit(prefix)
+    link = F.concat(folder, F.col("report_type").cast("string"), F.lit("/vi/"), F.col("href"))
     return rows.select(
         "fetch_id",
         "block_pos",
@@ -110,56 +109,46 @@ def staging_rows(b: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def history_from_snapshots(b: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Versioned history over every crawl date at once.
-
-    Each crawl date is a snapshot (its time is the date at 00:00); an empty
-    snapshot has no blocks and so changes nothing. Per news id, its presence
-    in successive snapshots is compared with a window ordered by snapshot:
-    a version opens when the id appears after an absence or with a changed
-    title, link or date, and closes at the next snapshot that lacks it
-    (deleted) or changes it. One shuffle by news id; no snapshot loop.
-
-    ``by`` names columns (such as ``site``) that split the history: each
-    value has its own snapshots and versions, so a crawl of one site never
-    closes entries seen only on another."""
-    by = list(by or [])
-    first = dedup_first(b, [*by, "crawl_date", "news_id"], [c for c in ["site", "report_type", "page", "block_pos"] if c not in by])
-    snaps = first.select(*by, "crawl_date").distinct()
-    # Snapshot numbers and each snapshot's successor. The number of crawl
-    # dates per ``by`` value is bounded by the calendar.
-    order = Window.partitionBy(*by).orderBy("crawl_date")
-    snaps = snaps.select(
-        *by,
-        "crawl_date",
-        F.row_number().over(order).alias("k"),
-        F.lead("crawl_date").over(order).alias("next_date"),
-        F.count(F.lit(1)).over(Window.partitionBy(*by)).alias("max_k"),
-    )
-    x = first.join(snaps, on=[*by, "crawl_date"])
-    key = [*by, "news_id"]
-    w = Window.partitionBy(*key).orderBy("k")
-    prev_same = F.lit(True)
+    """Versioned history over every crawl date at once, equal to applying the crawls one
+    by one.
+
+    Each crawl date is a snapshot; its time is the date at 00:00. A version opens when an
+    entry first appears, comes back, or has another title, link or date. It closes when
+    that happens, or as deleted when the site that last listed the entry is crawled
+    without it. A crawl of other sites says nothing about it. One shuffle by news id; no
+    snapshot loop.
+
+    ``by`` names columns (such as ``site``) that split the history: each value has its
+    own versions, also of an entry that several list."""
+    key = [*(by or []), "news_id"]
+    place = [c for c in ["site", "report_type", "page", "block_pos"] if c not in key]
+    first = dedup_first(b, [*key, "crawl_date"], place)
+    # per site, the crawl after each; as many rows as sites were crawled on days
+    crawls = b.select("site", "crawl_date").distinct()
+    crawls = crawls.withColumn("next_crawl", F.lead("crawl_date").over(Window.partitionBy("site").orderBy("crawl_date")))
+    w = Window.partitionBy(*key).orderBy("crawl_date")
+    missed = F.lag("next_crawl").over(w) < F.col("crawl_date")
+    same = F.lag("crawl_date").over(w).isNotNull() & ~F.coalesce(missed, F.lit(False))
     for c in TRACKED:
-        prev_same = prev_same & F.lag(c).over(w).eqNullSafe(F.col(c))
-    starts = (F.lag("k").over(w).isNull() | (F.lag("k").over(w) != F.col("k") - 1) | ~prev_same).cast("int")
-    x = x.withColumn("_start", starts).withColumn("version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+    x = first.join(crawls, ["site", "crawl_date"]).withColumn("_start", (~same).cast("int"))
+    x = x.withColumn("version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     v = x.groupBy(*key, "version").agg(
-        F.min(F.struct("k", *ENTRY_COLUMNS, "crawl_date")).alias("first"),
-        F.max(F.struct("k", "next_date")).alias("last"),
-        F.max("max_k").alias("max_k"),
+        F.min(F.struct("crawl_date", *ENTRY_COLUMNS)).alias("first"),
+        F.max(F.struct("crawl_date", "next_crawl")).getField("next_crawl").alias("missed"),
     )
-    nxt = Window.partitionBy(*key).orderBy("version")
-    next_start = F.lead(F.col("first.k")).over(nxt)
-    is_open = F.col("last.k") == F.col("max_k")
-    closed_by_change = next_start == F.col("last.k") + 1
+    # the version ends with the next one, unless its site was crawled without the entry before
+    v = v.withColumn("next", F.lead("first.crawl_date").over(Window.partitionBy(*key).orderBy("version")))
+    deleted = F.col("missed").isNotNull() & (F.col("next").isNull() | (F.col("missed") < F.col("next")))
+    valid_to = F.least("missed", "next")
     return v.select(
         *key,
         F.col("version").cast("int").alias("version"),
         *[F.col(f"first.{c}").alias(c) for c in ENTRY_COLUMNS],
-        F.when(is_open, 1).otherwise(0).alias("is_current"),
-        F.when(is_open | closed_by_change, 0).otherwise(1).alias("is_deleted"),
+        valid_to.isNull().cast("int").alias("is_current"),
+        deleted.cast("int").alias("is_deleted"),
         F.col("first.crawl_date").cast("timestamp").alias("valid_from"),
-        F.when(is_open, F.lit(None)).otherwise(F.col("last.next_date")).cast("timestamp").alias("valid_to"),
+        valid_to.cast("timestamp").alias("valid_to"),
     )
 
 
@@ -187,7 +176,7 @@ def publication_counts(staging: DataFrame) -> DataFrame:
 class ListingLoad:
     """Listing load: stage new entries, then sync history from all of staging."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, prefix: str = DEFAULT_PREFIX):
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, prefix: str | None = None):
         self.spark, self.wh, self.prefix = spark, warehouse, prefix
 
     def stage(self, pages: DataFrame, run_ts: datetime) -> DataFrame:
@@ -230,25 +219,25 @@ def listing_page_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_requests(_pages(spark, data_dir))
 
 
-def listing_blocks_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def listing_blocks_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     return blocks(_pages(spark, data_dir), prefix).drop("page")
 
 
-def listing_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, prefix: str = DEFAULT_PREFIX, warehouse_root: str | None = None) -> DataFrame:
+def listing_staging_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, prefix: str | None = None, warehouse_root: str | None = None) -> DataFrame:
     load = ListingLoad(spark, fresh_warehouse(spark, "listing-load", warehouse_root), prefix)
     return load.stage(_pages(spark, data_dir), run_ts)
 
 
-def report_listing_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, prefix: str = DEFAULT_PREFIX, warehouse_root: str | None = None) -> DataFrame:
+def report_listing_load_job(spark: SparkSession, data_dir: str, run_ts: datetime = REPLAY_RUN_TS, prefix: str | None = None, warehouse_root: str | None = None) -> DataFrame:
     load = ListingLoad(spark, fresh_warehouse(spark, "listing-load", warehouse_root), prefix)
     return load.run(_pages(spark, data_dir), run_ts)
 
 
-def listing_history_scd2_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def listing_history_scd2_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     return history_from_snapshots(parsed_once(blocks(_pages(spark, data_dir), prefix), "listing-blocks"))
 
 
-def listing_history_by_site_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def listing_history_by_site_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     """History kept per site: each site's crawls open and close only that
     site's entries."""
     return history_from_snapshots(parsed_once(blocks(_pages(spark, data_dir), prefix), "listing-blocks"), by=["site"])
@@ -258,13 +247,13 @@ def listing_history_by_site_job(spark: SparkSession, data_dir: str, prefix: str
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def listing_as_of_job(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def listing_as_of_job(spark: SparkSession, data_dir: str, t: datetime = DEFAULT_AS_OF, prefix: str | None = None) -> DataFrame:
     return as_of(listing_history_scd2_job(spark, data_dir, prefix), t)
 
 
-def listing_version_log_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def listing_version_log_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     return version_log(listing_history_scd2_job(spark, data_dir, prefix))
 
 
-def listing_publication_counts_job(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def listing_publication_counts_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     return publication_counts(staging_rows(blocks(_pages(spark, data_dir), prefix), REPLAY_RUN_TS))

@@ -136,7 +136,7 @@ LISTING_ENTRY_SCHEMA = T.StructType(
 )
 
 
-def listing_page_stream(spark, source, wh: Warehouse, checkpoint: str, prefix: str = listing.DEFAULT_PREFIX, clock=None, max_files_per_trigger=None) -> DataFrame:
+def listing_page_stream(spark, source, wh: Warehouse, checkpoint: str, prefix: str | None = None, clock=None, max_files_per_trigger=None) -> DataFrame:
     """Listing pages as they arrive: the report entries of each batch are stored
     with their place in the crawl, and the earliest of each news id counts, so
     the result doesn't depend on how pages were dealt over batches. A page can only be read once the first page of its
@@ -205,7 +205,7 @@ def rate_doc_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_doc_stream(spark, _source(data_dir, "rate_docs"), wh, cp)
 
 
-def listing_page_stream_job(spark: SparkSession, data_dir: str, prefix: str = listing.DEFAULT_PREFIX) -> DataFrame:
+def listing_page_stream_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     wh, cp = _setup(spark, "listing-stream")
     return listing_page_stream(spark, _source(data_dir, "listing_pages"), wh, cp, prefix)
 

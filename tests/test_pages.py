@@ -2,6 +2,7 @@
 over the stored sf0.01 pages."""
 
 import datetime as dt
+import random
 import re
 
 import pytest
@@ -131,14 +132,16 @@ def _history_brute_force(blocks):
     by_date = {}
     for b in sorted(blocks, key=lambda r: (r["crawl_date"], r["site"], r["report_type"], r["page"], r["block_pos"])):
         by_date.setdefault(b["crawl_date"], {}).setdefault(b["news_id"], b)
-    versions, current = [], {}
+    versions, current, listed_by = [], {}, {}
     for d in sorted(by_date):
         snap = by_date[d]
+        crawled = {b["site"] for b in blocks if b["crawl_date"] == d}
         for nid, v in list(current.items()):
-            if nid not in snap:
+            if nid not in snap and listed_by[nid] in crawled:
                 v["is_current"], v["is_deleted"], v["valid_to"] = 0, 1, d
                 del current[nid]
         for nid, b in snap.items():
+            listed_by[nid] = b["site"]
             cur = current.get(nid)
             if cur is not None and all(cur[c] == b[c] for c in ("title", "link", "date_publish")):
                 continue
@@ -200,8 +203,29 @@ def test_history_by_site_keeps_other_sites_open(spark):
     assert got[("a", "x")] == (1, 0, None)
     assert got[("b", "y")] == (0, 1, dt.datetime(2025, 1, 3))
     assert got[("b", "z")] == (1, 0, None)
-    shared = {r["news_id"]: r["is_deleted"] for r in listing.history_from_snapshots(b).collect() if r["version"] == 1}
-    assert shared["x"] == 1
+    shared = {r["news_id"]: (r["is_deleted"], r["valid_to"]) for r in listing.history_from_snapshots(b).collect()}
+    assert shared == {"x": (0, None), "y": (1, dt.datetime(2025, 1, 3)), "z": (0, None)}
+
+
+def test_history_of_an_entry_that_moves_between_sites(spark):
+    """Made-up crawls of two sites, applied one by one and at once."""
+    rnd = random.Random(11)
+    rows = []
+    for d in range(1, 25):
+        for site in "ab":
+            if rnd.random() < 0.6:
+                rows += [(site, 10, dt.date(2025, 1, d), n, n, "01/01/2025", rnd.choice(["l1", "l1", "l2"]), 1, i) for i, n in enumerate("uvwxyz") if rnd.random() < 0.6]
+    b = spark.createDataFrame(rows, ["site", "report_type", "crawl_date", "news_id", "title", "date_publish", "link", "page", "block_pos"])
+    got = sorted(map(_norm_version, listing.history_from_snapshots(b).collect()), key=str)
+    assert got == sorted(map(_norm_version, _history_brute_force(b.collect())), key=str)
+    assert len(got) > 30
+
+
+def test_links_follow_the_site(spark):
+    page = (7, "ir.one.example", 11, 1, dt.date(2025, 1, 1), 200, LISTING_PAGE)
+    pages = spark.createDataFrame([page], "fetch_id long, site string, report_type int, page int, crawl_date date, status int, body string")
+    assert {r["link"] for r in listing.blocks(pages).collect()} == {f"https://ir.one.example/document/11/vi/{h}" for h in ("a&b.pdf", "b.pdf")}
+    assert {r["link"] for r in listing.blocks(pages, "p/").collect()} == {"p/11/vi/a&b.pdf", "p/11/vi/b.pdf"}
 
 
 def _series_brute(staged):
