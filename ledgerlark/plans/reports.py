@@ -113,19 +113,19 @@ def rollup_check(lines: DataFrame) -> DataFrame:
     of its direct child lines, level by level (``111`` -> ``110`` -> ``100``),
     and whether they agree. Lines of one sheet are summed only within that
     sheet, so different companies are never mixed."""
-    x = dedup_first(lines, ["file_id", "sheet_idx", "period", "code"], ["row_idx"])  # a repeated line counts once
-    x = x.withColumn("parent", parent_code(F.col("code")))
-    children = (
-        x.where(F.col("parent").isNotNull())
-        .groupBy("file_id", "sheet_idx", "period", "parent")
-        .agg(
-            F.count(F.lit(1)).alias("n_children"),
-            F.sum("end_of_period").alias("children_end"),
-            F.sum("begin_of_period").alias("children_begin"),
-        )
+    sheet = ["file_id", "sheet_idx", "period"]
+    x = dedup_first(lines, [*sheet, "code"], ["row_idx"])  # a repeated line counts once
+    # every line stands for itself, and as a child for the line above it
+    roles = F.array(F.struct(F.col("code").try_cast("int").alias("parent"), F.lit(True).alias("own")), F.struct(parent_code(F.col("code")).alias("parent"), F.lit(False).alias("own")))
+    x = x.select(*sheet, "row_idx", "end_of_period", "begin_of_period", F.inline(roles)).where("parent IS NOT NULL")
+    child = ~F.col("own")
+    j = x.groupBy(*sheet, "parent").agg(
+        F.min(F.when(F.col("own"), F.struct("row_idx", "end_of_period", "begin_of_period"))).alias("line"),
+        F.count_if(child).alias("n_children"),
+        F.sum(F.when(child, F.col("end_of_period"))).alias("children_end"),
+        F.sum(F.when(child, F.col("begin_of_period"))).alias("children_begin"),
     )
-    parents = dedup_parent(x)
-    j = parents.join(children, on=["file_id", "sheet_idx", "period", "parent"])
+    j = j.where("line IS NOT NULL AND n_children > 0").withColumns({"parent_end": F.col("line.end_of_period"), "parent_begin": F.col("line.begin_of_period")})
     level = F.when(F.col("parent") % 100 == 0, F.lit(1)).otherwise(F.lit(2))
     ok = F.col("parent_end").eqNullSafe(F.col("children_end")) & F.col("parent_begin").eqNullSafe(F.col("children_begin"))
     return j.select(
@@ -143,14 +143,6 @@ def rollup_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def dedup_parent(x: DataFrame) -> DataFrame:
-    """The first line of each code per sheet and period stands for the parent."""
-    p = x.select("file_id", "sheet_idx", "period", F.col("code").try_cast("int").alias("parent"), "row_idx", "end_of_period", "begin_of_period")
-    p = p.where(F.col("parent").isNotNull())
-    first = dedup_first(p, ["file_id", "sheet_idx", "period", "parent"], ["row_idx"])
-    return first.select("file_id", "sheet_idx", "period", "parent", F.col("end_of_period").alias("parent_end"), F.col("begin_of_period").alias("parent_begin"))
-
-
 # ------------------------------------------------------- jobs over a data folder
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_lines(sheet_body(read_table(spark, data_dir, "sheet_rows", GRID_COLUMNS)))
