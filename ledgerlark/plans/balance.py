@@ -23,6 +23,7 @@ from ledgerlark.functions import (
     bounded_amount,
     clean_text,
     contains_markers,
+    finite_or_null,
     grouped_integer_text,
     hash_key,
     is_null_or_zero_text,
@@ -30,7 +31,7 @@ from ledgerlark.functions import (
     period_from_name,
     period_text_from_name,
 )
-from ledgerlark.operators import dedup_first, dedup_latest, insert_if_absent, soft_delete_merge
+from ledgerlark.operators import dedup_first, dedup_latest, insert_if_absent, matched_rows, soft_delete_merge, vanished_rows
 from ledgerlark.operators.merge import UNCHANGED
 from ledgerlark.plans.common import Landing
 from ledgerlark.session import REPLAY_RUN_TS, fresh_folder
@@ -215,17 +216,15 @@ def edited_files(drive_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Files in both the listing and the ledger whose checksum or modified
     time changed since they were processed (null equals only null)."""
     listed = drive_files.select("file_id", "md5_checksum", "modified_time").dropDuplicates(["file_id"])
-    j = ledger.alias("l").join(listed.alias("d"), on="file_id")
-    diff = ~F.col("l.md5_checksum").eqNullSafe(F.col("d.md5_checksum")) | ~F.col("l.modified_time").eqNullSafe(
-        F.col("d.modified_time")
-    )
-    return j.where(diff).select(
+    j = matched_rows(listed, ledger.drop("file_name"), ["file_id"])
+    same = F.col("md5_checksum_old").eqNullSafe(F.col("md5_checksum_new")) & F.col("modified_time_old").eqNullSafe(F.col("modified_time_new"))
+    return j.where(~same).select(
         "file_id",
-        F.col("l.md5_checksum").alias("ledger_md5"),
-        F.col("d.md5_checksum").alias("listed_md5"),
-        F.col("l.modified_time").alias("ledger_modified_time"),
-        F.col("d.modified_time").alias("listed_modified_time"),
-        F.col("l.processed_at").alias("processed_at"),
+        F.col("md5_checksum_old").alias("ledger_md5"),
+        F.col("md5_checksum_new").alias("listed_md5"),
+        F.col("modified_time_old").alias("ledger_modified_time"),
+        F.col("modified_time_new").alias("listed_modified_time"),
+        F.col("processed_at_old").alias("processed_at"),
     )
 
 
@@ -247,9 +246,7 @@ def duplicate_workbooks(drive_files: DataFrame) -> DataFrame:
 
 def ledger_orphans(drive_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger entries whose file is no longer listed (trashed files count as listed)."""
-    return ledger.join(drive_files.select("file_id"), on="file_id", how="left_anti").select(
-        "file_id", "file_name", "processed_at"
-    )
+    return vanished_rows(drive_files, ledger, ["file_id"]).select("file_id", "file_name", "processed_at")
 
 
 # ------------------------------------------------------------ upload flow
@@ -283,7 +280,9 @@ def upload_records(sheet_rows: DataFrame) -> DataFrame:
 
 def upload_json(records: DataFrame) -> DataFrame:
     """One JSON object per upload row under the API's field names; nulls are
-    written as ``null``, never dropped."""
+    written as ``null``, never dropped. JSON has no infinity, so a number too large for
+    a double is null too."""
+    records = records.withColumns({c: finite_or_null(c) for c in ("cuoi_ky", "dau_ky")})
     cols = ["period", "ma_cod", "cuoi_ky", "dau_ky", "chi_tieu", "source_name", "report_type"]
     fields = [F.col(c).alias(n) for c, n in zip(cols, UPLOAD_JSON_FIELDS)]
     return records.select("file_id", "row_idx", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))

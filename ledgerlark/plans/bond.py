@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerlark.functions import hash_key, last_token, strict_double
 from ledgerlark.operators import dedup_first, dedup_latest, upsert
-from ledgerlark.plans.common import Landing, append_new, fresh_warehouse, parsed_once, ts_lit
+from ledgerlark.plans.common import Landing, append_new, fresh_warehouse, parsed_once, quarantine, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import BOND_ROW_FIELDS, bond_table_rows, extract_rows
 from ledgerlark.sources.tables import Warehouse, read_table
@@ -113,7 +113,7 @@ class BondLoad:
         todo = landing.unstaged()
         pages = landing.read(pages.schema, todo)
         cands = self.wh.materialize(candidate_rows(pages), "bond-candidates")
-        self.wh.append(rejects(pages, cands), "quarantine", "bond_rows")
+        quarantine(self.wh, rejects(pages, cands), "bond_rows")
         added = append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "bond", ["id"], BOND_SCHEMA)
         landing.mark_staged(todo)
         return added

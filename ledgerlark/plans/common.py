@@ -32,6 +32,12 @@ def append_new(wh: Warehouse, rows: DataFrame, layer: str, table: str, key: list
     return wh.append(insert_if_absent(rows.select(*schema.names), stored, key), layer, table)
 
 
+def quarantine(wh: Warehouse, rejects: DataFrame, table: str) -> None:
+    """Store the rejects of documents that have none stored yet. A load that stopped
+    after this step and is run again adds nothing twice."""
+    wh.append(new_rows(rejects, wh.read("quarantine", table, rejects.schema), ["doc_idx"]), "quarantine", table)
+
+
 class Landing:
     """Fetched bodies of one feed, stored as they came before anything parses them.
 

@@ -16,7 +16,7 @@ from ledgerlark.functions import decimal_text, md5_concat
 from ledgerlark.functions.text import UNICODE_SPACES
 from ledgerlark.operators import change_counts, dedup_first, mirror, pair_rows
 from ledgerlark.operators.merge import _action
-from ledgerlark.plans.common import Landing, append_new, approx_rank_quantiles, fresh_warehouse, parsed_once, ts_lit
+from ledgerlark.plans.common import Landing, append_new, approx_rank_quantiles, fresh_warehouse, parsed_once, quarantine, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import GOLD_ROW_FIELDS, extract_rows, gold_table_rows
 from ledgerlark.sources.tables import Warehouse, read_table
@@ -117,7 +117,7 @@ class GoldLoad:
         todo = landing.unstaged()
         pages = landing.read(pages.schema, todo)
         cands = self.wh.materialize(candidate_rows(pages), "gold-candidates")
-        self.wh.append(rejects(pages, cands), "quarantine", "gold_rows")
+        quarantine(self.wh, rejects(pages, cands), "gold_rows")
         added = append_new(self.wh, staging_rows(quotes(pages, cands), run_ts), "staging", "gold", ["id"], GOLD_SCHEMA)
         landing.mark_staged(todo)
         return added

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlark.functions import md5_concat
+from ledgerlark.functions import build_url, md5_concat
 from ledgerlark.functions.dates import day_month_year
-from ledgerlark.operators import dedup_first, scd2_merge
+from ledgerlark.operators import dedup_first, distinct_keys, scd2_merge
 from ledgerlark.plans.common import Landing, append_new, fresh_warehouse, parsed_once, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.html import LISTING_BLOCK_FIELDS, PAGE_LINK_FIELDS, extract_rows, listing_block_rows, page_link_texts
@@ -84,7 +84,7 @@ def blocks(pages: DataFrame, prefix: str | None = None, last: DataFrame | None =
     inside = pages.join(last, on=PAGE_KEY).where(F.col("page") <= F.col("last_page"))
     rows = extract_rows(inside, "body", listing_block_rows, LISTING_BLOCK_FIELDS, ["fetch_id", *PAGE_KEY, "page"])
     folder = F.concat(F.lit("https://"), "site", F.lit("/document/")) if prefix is None else F.lit(prefix)
-    link = F.concat(folder, F.col("report_type").cast("string"), F.lit("/vi/"), F.col("href"))
+    link = F.when(F.col("href").isNotNull(), build_url("%s%s/vi/%s", folder, "report_type", "href"))
     return rows.select(
         "fetch_id",
         "block_pos",
@@ -124,7 +124,7 @@ def history_from_snapshots(b: DataFrame, by: list[str] | None = None) -> DataFra
     place = [c for c in ["site", "report_type", "page", "block_pos"] if c not in key]
     first = dedup_first(b, [*key, "crawl_date"], place)
     # per site, the crawl after each; as many rows as sites were crawled on days
-    crawls = b.select("site", "crawl_date").distinct()
+    crawls = distinct_keys(b, ["site", "crawl_date"])
     crawls = crawls.withColumn("next_crawl", F.lead("crawl_date").over(Window.partitionBy("site").orderBy("crawl_date")))
     w = Window.partitionBy(*key).orderBy("crawl_date")
     missed = F.lag("next_crawl").over(w) < F.col("crawl_date")

@@ -7,22 +7,21 @@ parsed with Spark's own reader; no Python runs per document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlark.functions import feed_date, hash_key
 from ledgerlark.operators import dedup_first, insert_if_absent
-from ledgerlark.plans.common import Landing, append_new, approx_rank_quantiles, fresh_warehouse, ts_lit
+from ledgerlark.plans.common import Landing, append_new, approx_rank_quantiles, fresh_warehouse, quarantine, ts_lit
 from ledgerlark.session import REPLAY_RUN_TS
 from ledgerlark.sources.tables import Warehouse, read_table
 
-DOC_SCHEMA = (
-    "result string, base_code variant, time_last_update_utc variant, "
-    "time_next_update_utc variant, conversion_rates map<string,variant>"
-)
+TEXTS = ["base_code", "time_last_update_utc", "time_next_update_utc"]
+DOC_SCHEMA = f"result: string, `error-type`: string, {': variant, '.join(TEXTS)}: variant, conversion_rates: map<string,variant>"
 RATE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -42,35 +41,32 @@ DEFAULT_THRESHOLD = 0.01
 _NUMBER = r"\A(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
 
-def _only(body: str, kind: str):
-    """The one JSON value that the text holds, or null. Spark's reader stops after
-    the first value; as an array's only element, text that follows is an error."""
+def _only(body: str, kind: str, read: Callable[[Column], Column] = lambda value: value):
+    """``read`` of the one JSON value that the text holds, or null. Spark's reader stops
+    after the first value; as an array's only element, text that follows is an error.
+    The lambda binds the parsed value, so that it is parsed once however often it is used."""
     values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>")
-    return F.when(F.size(values) == 1, values[0])
+    return F.transform(F.array(values), lambda v: F.when((F.size(v) == 1) & v[0].isNotNull(), read(v[0])))[0]
 
 
-def parsed_documents(docs: DataFrame) -> DataFrame:
-    """Distinct documents with their JSON parsed: ``obj`` (null when the body
-    is not a JSON object) and ``doc`` (the typed fields)."""
-    d = docs.dropDuplicates(["doc_idx"])
-    doc = _only("body", f"struct<{DOC_SCHEMA.replace(' ', ':').replace(',:', ', ')}>")
-    text = {c: F.when(F.schema_of_variant(doc[c]) == "STRING", F.variant_get(doc[c], "$", "string")) for c in ("base_code", "time_last_update_utc", "time_next_update_utc")}
+def _typed(doc: Column) -> Column:
+    text = (F.when(F.schema_of_variant(doc[c]) == "STRING", F.variant_get(doc[c], "$", "string")).alias(c) for c in TEXTS)
     rates = F.transform_values(doc["conversion_rates"], lambda _, v: F.when(F.schema_of_variant(v).rlike(_NUMBER), F.try_variant_get(v, "$", "double")))
-    return d.select(
-        "doc_idx",
-        "fetched_at",
-        "status",
-        "body",
-        _only("body", "map<string,string>").alias("obj"),
-        F.struct(doc["result"].alias("result"), *(t.alias(c) for c, t in text.items()), rates.alias("conversion_rates")).alias("doc"),
-    )
+    return F.struct(doc["result"].alias("result"), doc["error-type"].alias("error_type"), *text, rates.alias("conversion_rates"))
+
+
+def parsed_documents(docs: DataFrame) -> DataFrame:
+    """Distinct documents as ``doc``, the typed fields of their JSON object, or null if
+    the body is none. Bodies are parsed before copies are dropped: what follows reads the
+    result, where the optimiser would otherwise repeat the parser for every field."""
+    return docs.select("doc_idx", "fetched_at", "status", "body", _only("body", f"struct<{DOC_SCHEMA}>", _typed).alias("doc")).dropDuplicates(["doc_idx"])
 
 
 def usable_document():
     """A JSON object with text base code and update times and a rate object."""
     doc = F.col("doc")
     return (
-        F.col("obj").isNotNull()
+        doc.isNotNull()
         & doc.base_code.isNotNull()
         & doc.time_last_update_utc.isNotNull()
         & doc.time_next_update_utc.isNotNull()
@@ -116,13 +112,13 @@ def rate_rows(docs: DataFrame) -> DataFrame:
 def doc_errors(docs: DataFrame) -> DataFrame:
     """Documents that give no rates, with the reason."""
     p = parsed_documents(docs).where(~usable_document())
-    is_json = F.col("obj").isNotNull() | _only("body", "variant").isNotNull()
+    is_json = F.col("doc").isNotNull() | _only("body", "variant").isNotNull()
     reason = (
         F.when(~is_json, F.lit("malformed_json"))
         .when(F.col("doc.result") == "error", F.lit("error_result"))
         .otherwise(F.lit("missing_field"))
     )
-    return p.select("doc_idx", "status", reason.alias("reason"), F.col("obj")["error-type"].alias("error_type"))
+    return p.select("doc_idx", "status", reason.alias("reason"), F.col("doc.error_type").alias("error_type"))
 
 
 def value_rejects(docs: DataFrame) -> DataFrame:
@@ -176,7 +172,7 @@ class RateLoad:
         landing.land(docs, "doc_idx")
         todo = landing.unstaged()
         docs = landing.read(docs.schema, todo)
-        self.wh.append(doc_errors(docs), "quarantine", "rate_docs")
+        quarantine(self.wh, doc_errors(docs), "rate_docs")
         added = append_new(self.wh, staging_rows(rate_rows(docs), run_ts), "staging", "rate", ["id"], RATE_SCHEMA)
         landing.mark_staged(todo)
         return added
@@ -187,8 +183,10 @@ class RateLoad:
         return self.wh.append(insert_if_absent(staging, self.atomic(), ["id"]), "atomic", "rate")
 
     def run(self, docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict[str, int]]:
-        counts = {"staging": self.stage(docs, run_ts).count(), "atomic": self.sync().count()}
-        return self.atomic(), counts
+        """The atomic table, and how many rows each layer gained."""
+        self.stage(docs, run_ts)
+        self.sync()
+        return self.atomic(), {layer: self.wh.rows_appended(layer, "rate") for layer in ("staging", "atomic")}
 
 
 def vnd_cross(staging: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -43,6 +44,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._appended: dict[tuple[str, str], Observation] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -63,10 +65,16 @@ class Warehouse:
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Add the rows of ``df`` as one load and return them as stored. Each load
         has its own folder and counts once it is complete."""
-        name = uuid.uuid4().hex
-        df.write.parquet(f"{self.path(layer, table)}/load={name}")
+        name, written = uuid.uuid4().hex, Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path(layer, table)}/load={name}")
+        self._appended[layer, table] = written
         return self.read(layer, table, df.schema, [name])
 
+    def rows_appended(self, layer: str, table: str) -> int:
+        """Rows of the latest load that this warehouse object appended, as counted while
+        they were written."""
+        return self._appended[layer, table].get["rows"]
+
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` once under the warehouse's work folder and read it
         back: later steps reuse the stored rows instead of recomputing them,
