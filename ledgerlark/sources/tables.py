@@ -62,14 +62,20 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path(layer, table)}/load={x}" for x in loads))
 
-    def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+    def append(self, df: DataFrame, layer: str, table: str, label: str = "") -> DataFrame:
         """Add the rows of ``df`` as one load and return them as stored. Each load
         has its own folder and counts once it is complete."""
-        name, written = uuid.uuid4().hex, Observation()
+        name, written = f"{label}{uuid.uuid4().hex}", Observation()
         df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path(layer, table)}/load={name}")
         self._appended[layer, table] = written
         return self.read(layer, table, df.schema, [name])
 
+    def append_once(self, df: DataFrame, layer: str, table: str, label: str) -> DataFrame:
+        """``append``, unless a load of this label is complete: then its rows,
+        and ``df`` is never computed."""
+        done = [x for x in self.loads(layer, table) if x.startswith(f"{label}.")]
+        return self.read(layer, table, df.schema, done) if done else self.append(df, layer, table, f"{label}.")
+
     def rows_appended(self, layer: str, table: str) -> int:
         """Rows of the latest load that this warehouse object appended, as counted while
         they were written."""

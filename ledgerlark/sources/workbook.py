@@ -150,7 +150,11 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 def list_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """xls/xlsx files directly in ``folder`` (extension in any case), with the
     path as file id, name, modified time, content digest, size and bytes."""
-    files = spark.read.format("binaryFile").load(folder)
+    return workbook_files(spark.read.format("binaryFile").load(folder))
+
+
+def workbook_files(files: DataFrame) -> DataFrame:
+    """The xls/xlsx files among rows of Spark's ``binaryFile`` source."""
     name = F.element_at(F.split("path", "/"), -1)
     return files.where(F.lower(name).rlike(r"\.xlsx?$")).select(
         F.col("path").alias("file_id"),

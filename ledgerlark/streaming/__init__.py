@@ -16,6 +16,7 @@ from ledgerlark.streaming.jobs import (
     listing_page_stream,
     rate_doc_stream,
     run_stream,
+    workbook_file_stream,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "listing_page_stream",
     "rate_doc_stream",
     "run_stream",
+    "workbook_file_stream",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from ledgerlark.plans import balance, bond, gold, listing, rates
 from ledgerlark.plans.common import ts_lit
 from ledgerlark.sources.tables import Warehouse
+from ledgerlark.sources.workbook import decode_workbooks, workbook_files
 
 STAMP_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.TimestampType())])
 
@@ -34,13 +35,13 @@ class BatchStamps:
 
 
 class Source:
-    """Parquet files arriving in ``folder`` whose names match ``pattern``."""
+    """Files arriving in ``folder`` whose names match ``pattern``."""
 
-    def __init__(self, folder: str, pattern: str = "*.parquet"):
-        self.folder, self.pattern = folder.rstrip("/"), pattern
+    def __init__(self, folder: str, pattern: str = "*.parquet", file_format: str = "parquet"):
+        self.folder, self.pattern, self.format = folder.rstrip("/"), pattern, file_format
 
     def schema(self, spark: SparkSession) -> T.StructType:
-        return spark.read.option("pathGlobFilter", self.pattern).parquet(self.folder).schema
+        return spark.read.format(self.format).option("pathGlobFilter", self.pattern).load(self.folder).schema
 
 
 def run_stream(
@@ -51,14 +52,14 @@ def run_stream(
     process: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Run a Parquet file-source stream until everything available is
+    """Run a file-source stream until everything available is
     processed (``availableNow``), calling ``process(batch, batch_id)`` per
     micro-batch. Each file is read once; the checkpoint remembers which."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", source.pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     q = (
-        reader.parquet(source.folder)
+        reader.format(source.format).load(source.folder)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -176,6 +177,26 @@ def balance_file_stream(spark, source, sheet_rows: DataFrame, wh: Warehouse, che
     return wh.read("landing", "balance_lines", balance.LANDING_SCHEMA)
 
 
+WORKBOOK_FILES = "*.[xX][lL][sS]*"
+
+
+def workbook_file_stream(spark, folder: str, wh: Warehouse, checkpoint: str, ledger_seed: DataFrame | None = None, clock=None, max_files_per_trigger=None) -> DataFrame:
+    """Workbook files as they arrive in ``folder``: each is decoded to sheet rows, landed
+    and recorded in the ledger. A batch that stopped half-way finds its decoded rows in
+    the warehouse when it is run again. Returns all landed balance lines."""
+    stamps = BatchStamps(wh, "workbooks", clock)
+    load = balance.BalanceLoad(spark, wh, ledger_seed=ledger_seed)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ts = stamps.stamp(batch_id)
+        files = workbook_files(batch)
+        grids = wh.append_once(decode_workbooks(files.withColumn("source_name", F.col("file_name"))), "landing", "workbook_rows", f"batch-{batch_id}")
+        listed = wh.append_once(files.drop("content"), "landing", "workbook_files", f"batch-{batch_id}")
+        load.land(listed, grids, ts)
+
+    source = Source(folder, WORKBOOK_FILES, "binaryFile")
+    run_stream(spark, source, source.schema(spark), checkpoint, process, max_files_per_trigger)
+    return wh.read("landing", "balance_lines", balance.LANDING_SCHEMA)
 
 
 # ------------------------------------------------------- jobs over a data folder
