@@ -42,8 +42,13 @@ class Phase:
 
     def taken(self, q, windows):
         """Tokens taken from queue ``q`` after so many windows of this phase."""
-        tokens = windows * self.size
-        return tokens * self.parts[q + 1] // self.whole - tokens * self.parts[q] // self.whole
+        return self.before(q + 1, windows) - self.before(q, windows)
+
+    def before(self, q, windows):
+        """Tokens taken from all queues ahead of ``q``: ``tokens * parts[q] // whole`` without
+        a product that outgrows 64 bits."""
+        full, rest = np.divmod(windows * self.size, self.whole)
+        return full * self.parts[q] + rest * self.parts[q] // self.whole
 
 
 def plan_phases(totals: list[int], size: int, targets: list[float] | None = None) -> list[Phase]:
@@ -60,7 +65,8 @@ def plan_phases(totals: list[int], size: int, targets: list[float] | None = None
         parts = np.concatenate([[0], np.round(np.cumsum(wish) * SCALE)]).astype(np.int64)
         share, active = np.diff(parts), wish > 0
         # a queue gives at most one token more than its share of all these windows
-        windows = int(min((((left - 1) * SCALE) // np.maximum(share * window, 1))[active].min(), left.sum() // window))
+        lasts = ((n - 1) * SCALE // max(s * window, 1) for n, s in zip(left[active].tolist(), share[active].tolist(), strict=True))
+        windows = min(*lasts, int(left.sum()) // window)
         whole = SCALE
         if windows < 1 or (share[active] * window < SCALE).any() or window < size:
             # some queue is about to end: one window of whole tokens, the dry queue's part going to the others
@@ -90,8 +96,7 @@ def cut(phases: list[Phase], q: int, begin: int, end: int) -> list[tuple[int, in
         share = int(phase.parts[q + 1] - phase.parts[q]) * phase.size / phase.whole
         near = np.arange(max(0, int(a / share) - 2), min(phase.windows, int(b / share) + 2) + 1)
         edges = phase.taken(q, near)  # the queue's tokens after so many windows
-        tokens = near * phase.size
-        before = tokens * phase.parts[q] // phase.whole  # those of the queues before it
+        before = phase.before(q, near)
         starts, stops = np.maximum(edges[:-1], a), np.minimum(edges[1:], b)
         for i in np.flatnonzero(starts < stops).tolist():
             offset = int(before[i + 1] - before[i] + starts[i] - edges[i])

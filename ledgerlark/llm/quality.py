@@ -58,7 +58,8 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     starts = np.union1d(breaks + 1, bounds[:-1])
     starts = starts[starts < len(data)]
     stops = np.minimum(np.append(starts[1:], len(data)), len(data))
-    stops = stops - ((stops > starts) & (data[np.maximum(stops - 1, 0)] == 10))
+    if len(data):
+        stops = stops - ((stops > starts) & (data[np.maximum(stops - 1, 0)] == 10))
     full = np.searchsorted(words.starts, stops) > np.searchsorted(words.starts, starts)
     starts, stops = starts[full], stops[full]
     owner = np.searchsorted(bounds, starts, "right") - 1
@@ -80,15 +81,13 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     return dict(zip(COUNTS, [n_words, chars, per_doc(_SYMBOLS[data]), dup_lines, repeats, per_doc(_CAPITALS[data]), per_doc(_MARKS[data])], strict=True))
 
 
-def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), least_words: int = 50, most_repeats: int = 50, fence: float = 3.0) -> DataFrame:
-    """Judge every row: ``doc_id``, the ``COUNTS``, the rates, ``base_failed`` and ``kept``.
+def _limits(passed: DataFrame, keys: list[str], fence: float) -> DataFrame:
+    """The highest usual value of every rate per group, with the group's size."""
+    sketches = passed.groupBy(*keys).agg(F.count("*").alias("size"), *(F.percentile_approx(name, [0.25, 0.75], 1000).alias(name) for name in RATES))
+    return sketches.select(*keys, "size", F.struct(*((F.col(name)[1] + F.greatest(F.lit(width), fence * (F.col(name)[1] - F.col(name)[0]))).alias(name) for name, (_, width) in RATES.items())).alias("limits"))
 
-    ``base_failed``: fewer than ``least_words`` words, or over ``most_repeats`` percent
-    of them in repeated three-word windows. ``kept``: passes that, and every rate is
-    at most its group's third quartile plus ``fence`` times the distance between the
-    quartiles. Sketches cover every document that passes the base rules. Null text is
-    empty text; null groups are groups like others; repeated rows each count.
-    """
+
+def _judged(docs: DataFrame, doc_id: str, text: str, groups: tuple[str, ...], least_words: int, most_repeats: int, fence: float, least_group: int) -> tuple[DataFrame, list[str]]:
     keys = [f"group_{i}" for i in range(len(groups))]
 
     def step(batches):
@@ -96,18 +95,50 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
             for texts in texts_of(batch.column(1)):
                 counts = measure(texts)
                 rest = [batch.column(i).slice(texts.first, len(texts)) for i in (0, *range(2, batch.num_columns))]
-                yield pa.RecordBatch.from_arrays([*rest, *(pa.array(c, pa.int64()) for c in counts.values())], names=["doc_id", *keys, *COUNTS])
+                yield pa.RecordBatch.from_arrays([*rest, *(pa.array(c, pa.int64()) for c in counts.values())], names=["doc_id", "text_key", *keys, *COUNTS])
 
-    schema = ", ".join(["doc_id long", *(f"{k} string" for k in keys), *(f"{c} long" for c in COUNTS)])
-    picked = docs.select(F.col(doc_id).cast("long"), text, *(F.col(g).cast("string").alias(k) for g, k in zip(groups, keys, strict=True)))
+    schema = ", ".join(["doc_id long, text_key long", *(f"{k} string" for k in keys), *(f"{c} long" for c in COUNTS)])
+    picked = docs.select(F.col(doc_id).cast("long"), text, F.xxhash64(text), *(F.col(g).cast("string").alias(k) for g, k in zip(groups, keys, strict=True)))
     counts = stored(over_batches(picked, step, schema), "quality-counts")
     rated = counts.withColumns({name: F.coalesce(F.expr(f"try_divide({rate.replace(' /', ',')})"), F.lit(0.0)) for name, (rate, _) in RATES.items()})
     rated = rated.withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeats * F.col("n_words")))
-    sketches = rated.where("NOT base_failed").groupBy(*keys).agg(*(F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"{name}_q") for name in RATES))
-    limits = sketches.select(*(F.col(k).alias(f"of_{k}") for k in keys), *((F.col(f"{name}_q")[1] + F.greatest(F.lit(width), fence * (F.col(f"{name}_q")[1] - F.col(f"{name}_q")[0]))).alias(f"{name}_limit") for name, (_, width) in RATES.items()))
-    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+
+    # the narrowest group that is large enough decides; all documents together always are
+    passed = rated.where("NOT base_failed")
+    limits = []
+    for depth in range(len(keys), 0, -1):
+        of = [f"of_{depth}_{k}" for k in keys[:depth]]
+        found = _limits(passed, keys[:depth], fence).where(F.col("size") >= least_group).select(*(F.col(k).alias(o) for k, o in zip(keys, of, strict=False)), F.col("limits").alias(f"limits_{depth}"))
+        rated = rated.join(found, [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, of, strict=False)], "left")
+        limits.append(F.col(f"limits_{depth}"))
+    overall = _limits(passed, [], fence).first()["limits"]
+    limits.append(F.struct(*(F.lit(overall[name]).cast("double").alias(name) for name in RATES)))
+    rated = rated.withColumn("limits", F.coalesce(*limits))
     usual = F.lit(True)
     for name in RATES:
-        usual &= F.col(name) <= F.col(f"{name}_limit")
-    judged = rated.join(limits, same, "left")
-    return judged.select("doc_id", *COUNTS, *RATES, "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"))
+        usual &= F.col(name) <= F.col(f"limits.{name}")
+    return rated.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False))), keys
+
+
+def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), least_words: int = 50, most_repeats: int = 50, fence: float = 3.0, least_group: int = 100) -> DataFrame:
+    """Judge every row: ``doc_id``, the ``COUNTS``, the rates, ``base_failed`` and ``kept``.
+
+    ``base_failed``: fewer than ``least_words`` words, or over ``most_repeats`` percent
+    of them in repeated three-word windows. ``kept``: passes that, and every rate is
+    at most its group's third quartile plus ``fence`` times the distance between the
+    quartiles. Sketches cover every document that passes the base rules. A group with
+    fewer than ``least_group`` of these has no habits to go by: its documents are held
+    against the wider group (all sources of their language), then against all. Null
+    text is empty text; null groups are groups like others; repeated rows each count.
+    """
+    judged, _ = _judged(docs, doc_id, text, groups, least_words, most_repeats, fence, least_group)
+    return judged.select("doc_id", *COUNTS, *RATES, "base_failed", "kept")
+
+
+def with_usual_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source"), least_words: int = 50, most_repeats: int = 50, fence: float = 3.0, least_group: int = 100) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, each judged by its own text."""
+    judged, keys = _judged(docs, doc_id, text, groups, least_words, most_repeats, fence, least_group)
+    good = judged.where("kept").select(F.struct("doc_id", "text_key", *keys).alias("good")).distinct()
+    # whole rows travel in one column, so that no name of theirs can clash
+    row = F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), *(F.col(g).cast("string").alias(k) for g, k in zip(groups, keys, strict=True)))
+    return docs.select(row.alias("key"), F.struct("*").alias("row")).join(good, F.col("key") == F.col("good"), "left_semi").select("row.*")

@@ -27,7 +27,7 @@ from ledgerlark.llm.counters import counter, hashed_counts
 from ledgerlark.llm.tables import over_batches, stored
 from ledgerlark.llm.text_arrays import Texts, byte_values, gram_hashes, mix, span_hashes, texts_of
 
-_TEXT_BITS, _START_BITS = 20, 42
+_TEXT_BITS, _START_BITS = 32, 31  # a text has fewer than 2**31 bytes
 
 
 @dataclass(frozen=True)
@@ -164,10 +164,11 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, units: Units, sear
     text that occur earlier in the corpus, that is in a text of a smaller id, or further
     ahead in the same text. ``search`` finds the repeated windows of a shard.
 
-    Null text is empty, a null id counts as the smallest. Exactly repeated rows count
+    Null text is empty, a null id comes before all ids from -2**62 up. Exactly repeated rows count
     once and get the same result; other texts that share an id are ordered by a hash.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("doc"), F.coalesce(text_number(text), F.lit(0)).alias("number"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    no_id = F.xxhash64(text).bitwiseAND((1 << 62) - 1) - F.lit(1 << 62) - F.lit(1 << 62)  # texts without an id are many; each gets a place of its own
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), no_id).alias("doc"), F.coalesce(text_number(text), F.lit(0)).alias("number"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts = hashed_counts(docs, "text", lambda texts: segments(units, *units.values(texts), None)[0] << np.uint64(1))
     frequent = docs.sparkSession.sparkContext.broadcast(counts > max(64, 8 * counts.mean()))
 

@@ -46,6 +46,16 @@ def test_queues_fill_every_window():
         assert sum(n < 64 for n in sizes) <= 6
 
 
+def test_huge_queues_take_few_phases():
+    totals = [2 * 10**13, 10**13, 7]
+    phases = plan_phases(totals, 4096)
+    assert len(phases) < 60
+    assert [sum(int(p.taken(q, p.windows)) for p in phases) for q in range(3)] == totals
+    for begin in (0, 10**13 + 1, 2 * 10**13 - 9000):
+        pieces = cut(phases, 0, begin, begin + 9000)
+        assert sum(length for _, length, *_ in pieces) == 9000 and all(0 <= offset < 4096 for *_, offset in pieces)
+
+
 def test_each_id_lies_in_one_piece(spark, tokenizer):
     from tokenizers import Tokenizer
 

@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts
+from ledgerlark.llm.quality import COUNTS, RATES, quality_verdicts, with_usual_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -70,3 +71,26 @@ def test_verdicts_follow_exact_quartiles(spark):
     assert 0 < sum(not r.kept for r in got) < 150
     assert all(r.kept == (not r.base_failed and all(r[n] <= limits[r.doc_id % 2, n] for n in RATES)) for r in got)
     assert set(COUNTS) < set(got[0].asDict())
+
+
+def test_small_sources_follow_their_language(spark):
+    """Made-up texts full of symbols: one from each of 20 sources, and 120 from a source of such texts."""
+    rnd = random.Random(4)
+
+    def prose(symbols):
+        return " ".join("#" if rnd.random() < symbols else f"w{rnd.randrange(5000)}" for _ in range(100))
+
+    rows = [(i, prose(0), "en", f"large{i % 2}", "") for i in range(800)] + [(1000 + i, prose(0.4), "en", f"small{i}", "") for i in range(20)]
+    rows += [(2000 + i, prose(0.4), "en", "tables", "") for i in range(120)] + [(3000, prose(0.4), "xx", "alone", ""), (3001, prose(0), "xx", "alone", "")]
+    got = quality_verdicts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in got if not r.kept} == {*range(1000, 1020), 3000}
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    good = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, good, "en", "a", "x"), (1, "too short", "en", "a", "x"), (None, good + " more", None, None, "y"), (None, None, None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kept string").withColumn("group_0", F.lit(1)).withColumn("row", F.lit("r"))
+    kept = with_usual_quality(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text for r in kept.collect())) == sorted((good, good + " more"))
+    assert with_usual_quality(docs.limit(0)).collect() == []

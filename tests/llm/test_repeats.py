@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlark.llm.byte_dedup import without_repeated_substrings
 from ledgerlark.llm.passage_dedup import without_repeated_passages
@@ -66,6 +67,18 @@ def test_repeated_substrings(spark):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(data), sum(gone), spans)
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_many_texts_share_an_id(spark, doc_id):
+    """Made-up texts: only the earliest of each passage's copies stays whole, whichever that is."""
+    rnd = random.Random(6)
+    passages = [" ".join(f"{rnd.random()}" for _ in range(22)) for _ in range(40)]
+    texts = [f"t{i} {passages[i % 40]}" if i % 3 else f"short {i}" for i in range(9000)]
+    docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+    words, data = (rule(docs).agg(F.sum("n_removed"), F.count("*")).first() for rule in (without_repeated_passages, without_repeated_substrings))
+    assert tuple(words) == (22 * (6000 - 40), 9000)
+    assert data[0] >= sum(len(p) for i in range(9000) if i % 3 for p in [passages[i % 40]]) - sum(map(len, passages))
+
+
 def test_short_runs_that_no_other_text_has(spark):
     """Each text repeats itself only, in fewer windows than one gram can be in."""
     rnd = random.Random(5)
