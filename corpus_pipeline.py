@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from ledgerlark.llm.decontaminate import without_test_items
 from ledgerlark.llm.near_copies import one_per_group
 from ledgerlark.llm.packing import pack_documents
-from ledgerlark.llm.quality import quality_verdicts
+from ledgerlark.llm.quality import with_usual_quality
 from ledgerlark.llm.secret_scan import redact_secrets
 from ledgerlark.llm.tables import stored
 from ledgerlark.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the rules of their language and source. Of rows that share
-    an id, all stay if one passes."""
-    passed = quality_verdicts(docs).where("kept").select(F.col("doc_id").alias("passed")).distinct()
-    return docs.join(passed, F.col("doc_id").eqNullSafe(F.col("passed")), "left_semi")
+    """Documents that pass the rules of their language and source."""
+    return with_usual_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
