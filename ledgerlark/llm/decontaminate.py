@@ -84,6 +84,11 @@ class ItemFinder:
         half = len(other) // 2  # one edit leaves one half of the other piece as it is
         return (other[:half] in text or other[half:] in text) and best_match(item[first:last], text)[0] <= 1
 
+    @staticmethod
+    def _stands_alone(text: str, start: int, end: int) -> bool:
+        """Whether neither end of a part of ``text`` is in the middle of a word."""
+        return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """Per item found: id, least distance, and where in the text its best match ends."""
         found: dict[int, tuple[int, int]] = {}
@@ -97,6 +102,8 @@ class ItemFinder:
                     continue  # a neighbouring piece has led here already
                 if errors and not self._pair_is_near(item, into, first, last, text[max(0, begin + first - 1):begin + last + 1]):
                     continue
+                if not errors and not self._stands_alone(text, begin, end + 1):
+                    continue
                 tried[n] = start
                 distance, stop = best_match(item, text[start:start + len(item) + 4 * errors])
                 if distance <= errors and distance < found.get(n, (errors + 1, 0))[0]:
@@ -123,7 +130,8 @@ def find_test_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     ``distance`` (edits) and ``end`` (where the match ends in the plain text).
 
     Up to ``percent`` edits per 100 characters of an item are allowed; case and white
-    space don't count. Items that are null or blank are never found; null and empty
+    space don't count. An item too short for an edit (under 100 / ``percent`` characters)
+    is found only where it stands as whole words. Items that are null or blank are never found; null and empty
     texts hold nothing. Equal items are each reported, repeated documents too.
     """
     schema = "doc_id long, item_id long, distance long, end long"

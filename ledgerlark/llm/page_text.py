@@ -63,10 +63,10 @@ def other_layout(blocks: list[Block], labels: np.ndarray, rnd: random.Random) ->
     return [b for b, _ in out], np.array([m for _, m in out], bool)
 
 
-def train_labeller(pages: list[str], seed: int = 3) -> BlockLabeller:
+def train_labeller(pages: list[str], most_blocks: int, seed: int = 3) -> BlockLabeller:
     rnd, examples = random.Random(seed), []
     for page in pages:
-        if blocks := read_blocks(page)[:400]:
+        if blocks := read_blocks(page)[:most_blocks]:
             labels = told_by_tags(blocks)
             examples += [(blocks, labels), *(other_layout(blocks, labels, rnd) for _ in range(3))]
     model = BlockLabeller(FEATURES)
@@ -75,17 +75,19 @@ def train_labeller(pages: list[str], seed: int = 3) -> BlockLabeller:
     return model
 
 
-def main_texts(pages: DataFrame, page_id: str = "page_id", html: str = "html", keep: tuple[str, ...] = (), sample: int = 200) -> DataFrame:
+def main_texts(pages: DataFrame, page_id: str = "page_id", html: str = "html", keep: tuple[str, ...] = (), sample: int = 200, sample_blocks: int = 400, sample_chars: int = 1_000_000) -> DataFrame:
     """The main text of every row of ``pages``: ``page_id``, ``text``
     and the columns named in ``keep``.
 
     The blocks of the article, in page order, joined by one space; white space inside
     them is one space. Null and empty pages, and those without an article, give "".
-    ``sample`` pages, those of the lowest hash, train the labeller, whatever the
-    table's size. Repeated rows give equal results.
+    ``sample`` pages, those of the lowest hash among those of at most ``sample_chars``
+    characters, train the labeller, whatever the table's size; it learns from the first
+    ``sample_blocks`` blocks of each. Of all pages, it labels every block by all of its
+    words. Repeated rows give equal results.
     """
-    chosen = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("h"), html).orderBy("h", html).limit(sample).collect()
-    model = pages.sparkSession.sparkContext.broadcast(train_labeller([r[1] for r in chosen]))
+    chosen = pages.where(F.length(html).between(1, sample_chars)).select(F.xxhash64(html).alias("h"), html).orderBy("h", html).limit(sample).collect()
+    model = pages.sparkSession.sparkContext.broadcast(train_labeller([r[1] for r in chosen], sample_blocks))
 
     def step(batches):
         for batch in batches:

@@ -1,6 +1,7 @@
 """Test items found in documents, against the full edit-distance matrix."""
 
 import random
+import re
 
 import pytest
 
@@ -40,10 +41,19 @@ def test_every_item_within_its_budget_is_found(letters):
     for _ in range(1500):
         item = "".join(rnd.choices(letters, k=rnd.randint(1, 12))) * rnd.choice([1, 1, 3, 6])  # some repeat themselves
         budget = len(item) * 10 // 100
-        text = "".join(rnd.choices(letters, k=rnd.randint(0, 40))) + edited(rnd, item, rnd.randint(0, budget + 1), letters) + "".join(rnd.choices(letters, k=rnd.randint(0, 40)))
+        text = "".join(rnd.choices(letters, k=rnd.randint(0, 40))) + rnd.choice(["", " "]) + edited(rnd, item, rnd.randint(0, budget + 1), letters) + rnd.choice(["", " "]) + "".join(rnd.choices(letters, k=rnd.randint(0, 40)))
         least = by_matrix(item, text)
         found = ItemFinder([(7, item)], 10).find(text)
-        assert [f[0] for f in found] == ([7] if least <= budget else []), (item, text)
+        there = least <= budget if budget else re.search(rf"\b{item}\b", text)
+        assert [f[0] for f in found] == ([7] if there else []), (item, text)
+
+
+def test_short_items_are_whole_words():
+    finder = ItemFinder([(1, "art"), (2, "c++")], 10)
+    assert finder.find("we start here, martha") == []
+    assert [f[0] for f in finder.find("is it art?")] == [1]
+    assert [f[0] for f in finder.find("start with art")] == [1]
+    assert [f[0] for f in finder.find("c++ code")] == [2]
 
 
 def test_tables(spark):

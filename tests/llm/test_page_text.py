@@ -2,7 +2,7 @@
 
 import random
 
-from ledgerlark.llm.page_blocks import read_blocks
+from ledgerlark.llm.page_blocks import Block, features, read_blocks
 from ledgerlark.llm.page_text import main_texts
 
 
@@ -38,3 +38,21 @@ def test_heads_without_end_tag():
     head = "<html><head><meta charset=utf-8><title>no</title>\n<style>no</style><noscript><img src=x></noscript>"
     for page in ("<body><p>a</p>b", "<p>a</p>b", "a<p></p>b", "</head><body><p>a</p>b"):
         assert [b.text for b in read_blocks(head + page)] == ["a", "b"], page
+
+
+def test_tags_without_end_do_not_pile_up():
+    items = "<ul>" + "<li class=x>one" * 50_000 + "</ul>"
+    blocks = read_blocks(items)
+    assert len(blocks) == 50_000 and {b.path for b in blocks} == {("ul", "li", "x")}
+    assert len(read_blocks("<div class='a b'>x" * 20_000)) == 20_000
+    page = "<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><th>g</table><dl><dt>h<dd>i<dt>j</dl>"
+    assert [(b.text, b.path) for b in read_blocks(page)] == [
+        ("a", ("ul", "li")), ("b", ("ul", "li", "ul", "li")), ("c", ("ul", "li", "ul", "li")), ("d", ("ul", "li")),
+        ("e", ("table", "tr", "td")), ("f", ("table", "tr", "td")), ("g", ("table", "tr", "th")), ("h", ("dl", "dt")), ("i", ("dl", "dd")), ("j", ("dl", "dt"))]
+
+
+def test_all_words_of_a_block_count():
+    same = Block(("p",), "word " * 100 + "end.", 0.0)
+    other = Block(("p",), "word " * 70 + "other " * 30 + "end.", 0.0)
+    a, b = features([same, other])
+    assert abs(a - b).max() > 0.2
