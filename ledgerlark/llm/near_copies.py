@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 
 from ledgerlark.llm.components import connected_components
 from ledgerlark.llm.counters import counter, hashed_counts
-from ledgerlark.llm.tables import over_batches, stored
+from ledgerlark.llm.tables import over_batches, scratch, stored
 from ledgerlark.llm.text_arrays import Texts, gram_hashes, mix, span_hashes, texts_of
 
+FEW_NODES = 8  # sets that may meet at an n-gram without a look at their bitmaps
+
+
 def ngram_sets(texts: Texts, n: int, lower: bool) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text. A text of fewer words has
     its whole word sequence as its only one, a text without words has none."""
@@ -92,8 +95,16 @@ def _may_link(percent: int) -> Column:
             ^ if(size(b.bits) > size(a.bits), b.bits[i + size(a.bits)], 0L)))""") <= most)
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (x, y) of nodes that pass the length and suffix filters, as (a, b).
+    Bitmaps travel once per pair, whatever the number of n-grams that led to it."""
+    both = pairs.join(sets.select("node", "n", "bits").alias("a"), F.col("x") == F.col("a.node")).join(sets.select("node", "n", "bits").alias("b"), F.col("y") == F.col("b.node"))
+    return both.where(_may_link(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, doc_id: str, text: str, n: int, lower: bool, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) of nodes whose whole sets are similar enough."""
+    """Those of the distinct ``pairs`` (a, b) of nodes whose whole sets are similar
+    enough, stored. The whole sets are kept only while they are compared."""
 
     def whole(batches):
         for batch in batches:
@@ -112,9 +123,10 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, doc_id: str, tex
 
     asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node").select(F.col("doc").alias(doc_id))
     texts = docs.select(doc_id, text).join(asked, doc_id, "left_semi").select(text)
-    sets = stored(over_batches(texts, whole, "node long, grams binary").dropDuplicates(["node"]), "ngram-sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return over_batches(both.select("a", "b", "x", "y"), verify, "a long, b long")
+    with scratch(docs.sparkSession) as keep:
+        sets = keep(over_batches(texts, whole, "node long, grams binary").dropDuplicates(["node"]), "ngram-sets")
+        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        return stored(over_batches(both.select("a", "b", "x", "y"), verify, "a long, b long"), "links")
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
@@ -129,32 +141,46 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     text that occurs only with null ids links nothing and has a null component.
     Other columns are ignored; an empty table gives an empty result.
     """
-    signed = stored(_signatures(docs, doc_id, text, n, percent, lower), "ngram-signatures")
-    sets = stored(signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "prefix", "bits", "alone"))), "ngram-prefixes")
+    with scratch(docs.sparkSession) as keep:  # prefixes and bitmaps stay once per set, not per row
+        signed = keep(_signatures(docs, doc_id, text, n, percent, lower), "ngram-signatures")
+        sets = stored(signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n", "prefix", "bits", "alone"))), "ngram-prefixes")
+        rows = stored(signed.select("doc", "text_key", "n", "node"), "ngram-nodes")
     how = (sets.select("node", "doc"), docs, doc_id, text, n, lower, percent)
 
     grams = sets.select("node", "alone", F.explode("prefix").alias("gram"))
     centres = grams.groupBy("gram").agg(F.min(F.struct("alone", "node")).alias("centre"), F.count("*").alias("nodes")).where("nodes > 1").select("gram", F.col("centre.node").alias("centre"))
     pairs = grams.join(centres, "gram").where("node <> centre").select(F.least("node", "centre").alias("x"), F.greatest("node", "centre").alias("y")).distinct()
-    pairs = pairs.join(sets.alias("a"), F.col("x") == F.col("a.node")).join(sets.alias("b"), F.col("y") == F.col("b.node")).where(_may_link(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
-    near = stored(_links(stored(pairs, "pairs"), *how), "links")
+    tried = stored(_possible(pairs, sets, percent), "pairs")
+    near = _links(tried, *how)
     groups = connected_components(near)
 
-    # n-grams whose documents are in different groups still
+    # n-grams whose documents are in different groups still. The smaller set of a pair has
+    # to share most of its n-grams, so a shorter prefix of it must hold a common one.
     grouped = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     grams = grouped.select("node", "n", "component", F.posexplode("prefix").alias("at", "gram"))
-    open_grams = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    rest = stored(grams.join(open_grams, "gram", "left_semi").join(sets.select("node", "bits"), "node"), "open-ngrams")
+    open_grams = grams.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes")).where("low < high").select("gram", "nodes")
+    rest = stored(grams.join(open_grams, "gram"), "open-ngrams")
     can_share = F.least("a.at", "b.at") + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    pairs = rest.alias("a").join(rest.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component"))
-                                 & ((100 + percent) * can_share >= percent * (F.col("a.n") + F.col("b.n"))) & _may_link(percent))
-    more = _links(stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "pairs"), *how)
+    may_meet = ((F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component"))
+                & (F.struct("a.n", "a.node") < F.struct("b.n", "b.node")) & (100 * F.col("a.n") >= percent * F.col("b.n"))
+                & ((100 + percent) * can_share >= percent * (F.col("a.n") + F.col("b.n"))))
+
+    def met(found: DataFrame, how: Column) -> DataFrame:
+        smaller = found.where(F.col("at") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)))
+        return smaller.alias("a").join(found.alias("b"), how).select("a.node", F.col("b.node").alias("other"))
+
+    # where many sets share an n-gram, their bitmaps come along and pairs are told apart as they arise
+    busy = rest.where(F.col("nodes") > FEW_NODES).join(sets.select("node", "bits"), "node")
+    pairs = met(rest.where(F.col("nodes") <= FEW_NODES), may_meet).union(met(busy, may_meet & _may_link(percent)))
+    pairs = pairs.select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")).distinct()
+    pairs = pairs.join(tried.toDF("x", "y"), ["x", "y"], "left_anti")
+    more = _links(stored(_possible(pairs, sets, percent), "pairs"), *how)
     groups = connected_components(near.union(more))
 
     labels = sets.select("node", "doc").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labels.groupBy("component").agg(F.min("doc").alias("component_id"))
     labels = labels.join(smallest, "component").select("node", "component_id", F.col("component").alias("group"))
-    return signed.select("doc", "text_key", "n", "node").join(labels, "node", "left").select(
+    return rows.join(labels, "node", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc")).otherwise(F.col("component_id")).alias("component_id"), "group", "text_key")
 
 
@@ -163,7 +189,7 @@ def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     Rows without words are in no group and stay, repeated ones once."""
     groups = near_copy_groups(docs, doc_id, text, **how)
     ids = groups.groupBy("group", F.when(F.col("group").isNull(), F.struct("doc_id", "text_key"))).agg(F.min(F.struct("doc_id", "text_key")).alias("kept"))
-    ids = ids.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
-    keyed = docs.withColumn("kept_key", F.xxhash64(text))
-    same = F.col(doc_id).cast("long").eqNullSafe(F.col("kept_id")) & (keyed["kept_key"] == ids["kept_key"])
-    return keyed.join(ids, same, "left_semi").dropDuplicates([doc_id, "kept_key"]).select(*(docs.columns))
+    # whole rows travel in one column, so that no name of theirs can clash
+    keyed = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.struct("*").alias("row")).alias("d")
+    same = F.col("d.id").eqNullSafe(F.col("kept.doc_id")) & (F.col("d.key") == F.col("kept.text_key"))
+    return keyed.join(ids.select("kept"), same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")

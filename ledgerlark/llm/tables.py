@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerlark.session import ship_package, work_root
+from ledgerlark.session import fresh_folder, ship_package, work_root
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -21,6 +22,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``stored`` for tables that are needed inside a ``with`` block only: they are
+    removed when it ends. What is made from them has to be stored by then."""
+    folder = fresh_folder(spark, "scratch")
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{label}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{label}")
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def over_batches(df: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package importable by the Python workers."""
     ship_package(df.sparkSession)

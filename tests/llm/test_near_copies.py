@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerlark.llm import near_copies
 from ledgerlark.llm.components import connected_components
 from ledgerlark.llm.near_copies import near_copy_groups, one_per_group
 
@@ -84,3 +85,21 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     wordless = {(i, t) for i, t, _ in rows if not (t or "").split()}
     assert kept.count() == len(groups) + len(wordless)
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, "x", 1.0), (2, "a b c", 8, "y", 2.0)], "doc_id long, text string, kept_key long, row string, id double")
+    assert [tuple(r) for r in one_per_group(docs).collect()] == [(1, "a b c", 7, "x", 1.0)]
+
+
+def test_pages_of_one_template_are_not_compared(spark, monkeypatch):
+    """Made-up pages that share 93 of 100 words link with none; twice as many make no more than twice the pairs."""
+    rnd, verified = random.Random(9), []
+    template = [f"t{i}" for i in range(930)]
+    links = near_copies._links
+    monkeypatch.setattr(near_copies, "_links", lambda pairs, *how: verified.append(pairs.count()) or links(pairs, *how))
+    for n in (150, 300):
+        rows = [(i, " ".join(template + [f"w{rnd.randrange(10**9)}" for _ in range(70)]), "") for i in range(n)]
+        got = near_copy_groups(spark.createDataFrame(rows, SCHEMA), n=3, percent=90).collect()
+        assert all(r.component_id == r.doc_id for r in got)
+    assert sum(verified[2:]) <= 2.2 * sum(verified[:2]) + 10
