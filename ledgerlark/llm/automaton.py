@@ -3,12 +3,15 @@
 The expressions are turned into a nondeterministic automaton, made deterministic by
 subset construction and minimised. What is left are arrays: a class per byte and the
 next state per state and class. One pass over the bytes finds the ends of matches of
-all rules together.
+all rules together, and the stretches of text that their matches can't leave.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from re import _parser as parser  # the standard library's syntax trees of expressions
 
 import numpy as np
@@ -22,6 +25,7 @@ class _Nfa:
     def __init__(self) -> None:
         self.edges: list[list[tuple[frozenset[int], int]]] = []
         self.free: list[list[int]] = []
+        self.begins: list[int] = []  # first state of each rule
 
     def state(self) -> int:
         self.edges.append([])
@@ -48,6 +52,8 @@ class _Nfa:
                 start = after
             elif kind == "MAX_REPEAT":
                 least, most, body = value
+                if most == parser.MAXREPEAT and start not in self.begins:
+                    least = min(least, 1)
                 for _ in range(least):
                     start = self.add(body, start, fold)
                 if most == parser.MAXREPEAT:
@@ -67,27 +73,38 @@ class _Nfa:
         return start
 
 
+def _numbered(rows: np.ndarray) -> np.ndarray:
+    """A number per row, equal for equal rows."""
+    numbers: dict[bytes, int] = {}
+    return np.array([numbers.setdefault(row.tobytes(), len(numbers)) for row in np.ascontiguousarray(rows)])
+
+
 class Automaton:
-    """Finds where matches of ``patterns`` (ASCII expressions without anchors,
-    look-arounds or negated sets) end."""
+    """Finds matches of ``patterns`` (ASCII expressions without anchors, look-arounds or
+    negated sets).
+
+    Open repeats such as ``x{20,}`` count only where a pattern begins with one. Behind
+    other characters they are read as ``x+``, since the counts of several rules would
+    multiply the states; the lengths are for the caller to check."""
 
     def __init__(self, patterns: list[str]):
-        nfa = _Nfa()
-        root = nfa.state()
-        finals = {}
-        for rule, pattern in enumerate(patterns):
-            begin = nfa.state()
-            nfa.free[root].append(begin)
-            finals[nfa.add(parser.parse(pattern), begin, False)] = rule
-
-        def closed(states) -> frozenset[int]:
-            seen, todo = set(states), list(states)
+        nfa, finals = _Nfa(), []
+        for pattern in patterns:
+            nfa.begins.append(nfa.state())
+            finals.append(nfa.add(parser.parse(pattern), nfa.begins[-1], False))
+
+        # sets of states are the bits of an integer
+        closed = []
+        for state in range(len(nfa.free)):
+            seen, todo = {state}, [state]
             while todo:
-                for s in nfa.free[todo.pop()]:
-                    if s not in seen:
-                        seen.add(s)
-                        todo.append(s)
-            return frozenset(seen)
+                more = set(nfa.free[todo.pop()]) - seen
+                seen |= more
+                todo += more
+            closed.append(sum(1 << s for s in seen))
+        start = reduce(or_, (closed[s] for s in nfa.begins))
+        if any(closed[to] & start for edges in nfa.edges for _, to in edges) or any(start >> f & 1 for f in finals):
+            raise ValueError("a rule can't begin with something that may be left out")
 
         # bytes that no edge tells apart form one class
         sets = sorted({chars for edges in nfa.edges for chars, _ in edges}, key=sorted)
@@ -96,26 +113,29 @@ class Automaton:
         self.byte_class = np.array([classes[k] for k in keys], np.int32)
         samples = [keys.index(k) for k in classes]
         self.byte_class[END_OF_TEXT] = len(samples)
+        reached = [[reduce(or_, (closed[to] for chars, to in edges if byte in chars), start) for byte in samples] for edges in nfa.edges]
 
-        start = closed([root])
         numbers, todo, rows = {start: 0}, [start], []
-        while todo:  # subset construction; a match may begin at any byte
-            here = todo.pop(0)
+        for here in todo:  # subset construction; a match may begin at any byte
+            members = [reached[s] for s in range(here.bit_length()) if here >> s & 1]
             row = []
-            for byte in samples:
-                there = closed({to for s in here for chars, to in nfa.edges[s] if byte in chars} | {root})
+            for masks in zip(*members, strict=True):
+                there = reduce(or_, masks)
                 if there not in numbers:
                     numbers[there] = len(numbers)
                     todo.append(there)
                 row.append(numbers[there])
             rows.append([*row, 0])
-        table = np.array(rows)
-        rules = np.array([sum(1 << finals[s] for s in states if s in finals) for states in numbers], np.int64)
+        table = np.array(rows, np.int32)
+        ends = [*nfa.begins[1:], len(nfa.edges)]
+        own = [(1 << b) - (1 << a) & ~start for a, b in zip(nfa.begins, ends, strict=True)]
+        rules = np.array([sum(1 << r for r, f in enumerate(finals) if states >> f & 1) for states in todo], np.int64)
+        live = np.array([sum(1 << r for r, o in enumerate(own) if states & o) for states in todo], np.int64)
 
         # minimise: split blocks of states until members agree on the blocks they lead to
-        _, block = np.unique(rules, return_inverse=True)
+        block = _numbered(np.column_stack([rules, live]))
         while True:
-            _, finer = np.unique(np.column_stack([block, block[table]]), axis=0, return_inverse=True)
+            finer = _numbered(np.column_stack([block, block[table]]))
             if finer.max() == block.max():
                 break
             block = finer
@@ -123,17 +143,17 @@ class Automaton:
         _, first = np.unique(block, return_index=True)
         order = np.lexsort((first != first[block[0]], rules[first] != 0))
         rank = np.argsort(order)
-        self.rules = rules[first][order]
+        self.rules, self.live = rules[first][order], live[first][order]
         self.width = table.shape[1]
         self.least_match = int(np.searchsorted(self.rules != 0, True)) * self.width
         self.next = (rank[block[table[first][order]]] * self.width).astype(np.int32).ravel()
 
-    def scan(self, data: np.ndarray, step: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of bytes at which matches end, and the rules (a bit each) they match.
+    def _read(self, data: np.ndarray, step: int) -> np.ndarray:
+        """The state after each byte, a column per ``step`` bytes.
 
-        Stretches of ``step`` bytes are read side by side, each from the start state.
-        Where the stretch before ends in another state, reading is repeated from that
-        one until both readings agree, so the result is that of one pass."""
+        The columns are read side by side, each from the start state. Where the one
+        before ends in another state, reading is repeated from that one until both
+        readings agree, so the result is that of one pass."""
         lanes = max(1, -(-len(data) // step))
         chars = np.full(lanes * step, self.width - 1, np.int32)
         chars[:len(data)] = self.byte_class[data]
@@ -157,5 +177,26 @@ class Automaton:
                 if not len(lane):
                     break
                 seen[i, lane] = state
+        return seen
+
+    def scan(self, data: np.ndarray, step: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of bytes at which matches end, and the rules (a bit each) they match."""
+        seen = self._read(data, step)
         at, lane = np.nonzero(seen >= self.least_match)
         return lane * step + at, self.rules[seen[at, lane] // self.width]
+
+    def stretches(self, data: np.ndarray, step: int = 1024) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each rule that matches: its number, and starts and ends of the stretches
+        of ``data`` that hold its matches. A stretch reaches from where a match may have
+        begun to where none can go on, so no match lies across its borders."""
+        seen = self._read(data, step)
+        at, lane = np.nonzero(seen >= self.least_match)
+        if not len(at):
+            return
+        rules, at = self.rules[seen[at, lane] // self.width], lane * step + at
+        seen = seen.T.ravel()[:len(data)] // self.width
+        for rule in np.flatnonzero(np.bitwise_or.reduce(rules) >> np.arange(63) & 1).tolist():
+            idle = np.flatnonzero((self.live >> rule & 1 == 0)[seen])
+            idle = np.concatenate([[-1], idle, [len(data)]])
+            behind = np.unique(np.searchsorted(idle, at[rules >> rule & 1 == 1]))
+            yield rule, idle[behind - 1] + 1, idle[behind]

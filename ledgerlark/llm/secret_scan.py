@@ -1,7 +1,8 @@
 """Secret scan: passwords, keys and tokens in whole texts.
 
-The triggers of all rules form one automaton that reads every byte once. Texts in
-which a trigger fires are then searched for the exact spans of the rules that fired.
+The expressions of all rules form one automaton that reads every byte once and tells
+where their matches end. Each end is followed back to where its match may have begun;
+within that stretch alone, the rule's own expression settles start and length.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,56 +25,60 @@ from ledgerlark.llm.text_arrays import Texts, texts_of
 
 @dataclass(frozen=True)
 class Rule:
-    """``trigger`` matches inside every text that holds a match of ``exact``. A
-    match is dropped if ``group`` of it has fewer than ``least`` characters."""
+    """A match of ``pattern`` is dropped if its ``group`` has fewer than ``least`` characters."""
 
     kind: str
-    trigger: str
-    exact: str
+    pattern: str
     group: int = 0
     least: int = 0
 
 
-_NAMED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
 BASE_RULES = (
-    Rule("assign", _NAMED + r"[A-Za-z0-9+/_.=-]", _NAMED + r"([A-Za-z0-9+/_.=-]+)", 2, 6),
-    Rule("access", r"AKIA[A-Z0-9]{4}", r"AKIA[A-Z0-9]+", 0, 20),
-    Rule("hex", r"[0-9a-f]{24}", r"[0-9a-f]+", 0, 24),
+    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 MORE_RULES = (
-    Rule("github", r"gh[opsu]_[A-Za-z0-9]", r"gh[opsu]_[A-Za-z0-9]{36,}"),
-    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("google", r"AIza[A-Za-z0-9_-]", r"AIza[A-Za-z0-9_-]{35,}"),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN ", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"),
+    Rule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35,}"),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:[A-Za-z0-9+/=\x20\t-\r]*-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"),
 )
 
 
+@cache
+def _automaton(rules: tuple[Rule, ...]) -> Automaton:
+    return Automaton([r.pattern for r in rules])
+
+
 class Scanner:
     """Finds the spans of ``rules`` in texts; travels to the tasks ready-made."""
 
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
-        self.automaton = Automaton([r.trigger for r in rules])
-        self.exact = [re.compile(r.exact, re.ASCII) for r in rules]
-
-    def of_text(self, text: str, fired: int) -> list[dict]:
-        found = []
-        for i, rule in enumerate(self.rules):
-            if fired >> i & 1:
-                found += [(m.start(), i, m.end()) for m in self.exact[i].finditer(text) if len(m[rule.group]) >= rule.least]
-        return [{"kind": self.rules[i].kind, "start": a, "end": b} for a, i, b in sorted(found)]
+        self.automaton = _automaton(rules)
+        self.exact = [re.compile(r.pattern, re.ASCII) for r in rules]
 
     def of_column(self, column: pa.Array) -> Iterator[tuple[Texts, list[list[dict]]]]:
         for texts in texts_of(column, 4 << 20):
             # a byte after each text keeps matches inside it
             data = np.full(len(texts.data) + len(texts), END_OF_TEXT, np.uint8)
             data[np.arange(len(texts.data)) + np.repeat(np.arange(len(texts)), np.diff(texts.offsets))] = texts.data
-            at, bits = self.automaton.scan(data)
-            owner = np.searchsorted(texts.offsets + np.arange(len(texts) + 1), at, "right") - 1
-            fired = np.zeros(len(texts), np.int64)
-            np.bitwise_or.at(fired, owner, bits)
-            yield texts, [self.of_text(texts.bytes_of(i).decode(), f) if f else [] for i, f in enumerate(fired.tolist())]
+            begins = texts.offsets + np.arange(len(texts) + 1)
+            found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
+            for i, starts, ends in self.automaton.stretches(data):
+                rule, owners = self.rules[i], np.searchsorted(begins, starts, "right") - 1
+                for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist(), strict=True):
+                    for m in self.exact[i].finditer(data[start:end].tobytes().decode("ascii")):
+                        if len(m[rule.group]) >= rule.least:
+                            found[owner].append((start + m.start(), i, start + m.end()))
+            yield texts, [self._in_chars(data[begins[t]:begins[t + 1]], int(begins[t]), spans) if spans else [] for t, spans in enumerate(found)]
+
+    def _in_chars(self, data: np.ndarray, begin: int, spans: list[tuple[int, int, int]]) -> list[dict]:
+        """Spans of bytes, counted from ``begin``, as spans of code points."""
+        before = np.cumsum(data & 0xC0 != 0x80)
+        return [{"kind": self.rules[i].kind, "start": int(before[a - begin]) - 1, "end": int(before[b - begin]) - 1} for a, i, b in sorted(spans)]
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from ledgerlark.llm.automaton import Automaton
 from ledgerlark.llm.secret_scan import BASE_RULES, MORE_RULES, find_secrets, redact_secrets
@@ -66,4 +67,30 @@ def test_automaton_ends_of_matches():
                     want[end - 1] = rules
             at, rules = automaton.scan(np.frombuffer(text.encode(), np.uint8), step)
             assert dict(zip(at.tolist(), rules.tolist(), strict=True)) == want, text
-    assert Automaton([r.trigger for r in BASE_RULES + MORE_RULES]).least_match > 0
+
+
+def test_stretches_hold_whole_matches():
+    patterns = ["ab+c", "(?i:key)=[0-9]{2,}", "a(?:b|cd)*e", "b{3,}", "c(?:a*d)?"]
+    automaton, rnd = Automaton(patterns), random.Random(3)
+    for step in (1, 3, 64):
+        for _ in range(200):
+            text = "".join(rnd.choices(["a", "b", "bb", "c", "cd", "e", "Key=", "12", "kEY", "-"], k=rnd.randint(0, 60)))
+            got = {i: [] for i in range(len(patterns))}
+            for i, starts, ends in automaton.stretches(np.frombuffer(text.encode(), np.uint8), step):
+                for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
+                    got[i] += [(a + m.start(), a + m.end()) for m in re.finditer(patterns[i], text[a:b])]
+            assert got == {i: [m.span() for m in re.finditer(p, text)] for i, p in enumerate(patterns)}, text
+    with pytest.raises(ValueError, match="left out"):
+        Automaton(["a*b"])
+
+
+def test_every_rule_against_its_expression(spark):
+    rnd = random.Random(4)
+    parts = ["ghp_", "gho_", "xoxb-", "AIza", "eyJ", ".", "eyJhbGciOi1", "AKIA", "token=", "a1B2" * 9, "0a1b2c3d" * 3, "12-ab", "-----BEGIN ", "RSA ", "PRIVATE KEY-----",
+             "-----END ", "\n", " ", "é", "🙂", "Q7Q7", "abcdefgh"]
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(1, 60))) for _ in range(3000)]
+    texts.append("-----BEGIN PRIVATE KEY-----\n" + "MIIabc+/=\n" * 20_000 + "-----END PRIVATE KEY----- é token=abcdef")
+    rules = BASE_RULES + MORE_RULES
+    for r in find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        want = sorted((m.start(), i, m.end()) for i, rule in enumerate(rules) for m in re.finditer(rule.pattern, texts[r.doc_id], re.ASCII) if len(m[rule.group]) >= rule.least)
+        assert [tuple(s) for s in r.spans] == [(rules[i].kind, a, b) for a, i, b in want], texts[r.doc_id]
