@@ -1,13 +1,15 @@
 """Token counts that follow edits, from a tree of partial counts per document.
 
-A document is cut into leaves of a few hundred characters, always after a space, which
-no token crosses. Its tree holds the tokens of each leaf and their sums over pairs,
-pairs of pairs and so on. After an edit only the leaves that it touches, and the one
-behind if the space between them is gone, are encoded again; then the sums above them.
+A document is cut into leaves of a few hundred characters, always after a space, tab or
+line break, which no token crosses. Its tree holds the tokens of each leaf and their sums
+over pairs, pairs of pairs and so on. After an edit only the leaves that it touches, and
+the one behind if the space between them is gone, are encoded again; then the sums above
+them. Leaves that have grown too long are cut anew.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -21,13 +23,15 @@ from ledgerlark.llm.text_arrays import texts_of
 from ledgerlark.llm.token_ids import TextEncoder
 
 LEAF_CHARS = 400
+_SPACE = re.compile(r"[ \t\r\n]")
 TREE = [StructField("leaf_starts", ArrayType(LongType())), StructField("token_tree", ArrayType(LongType()))]
 
 
 def leaf_starts(text: str) -> list[int]:
+    """Where the leaves of ``text`` begin; the last one may be half as long again."""
     starts = [0]
-    while (at := text.find(" ", starts[-1] + LEAF_CHARS)) >= 0 and at + 1 < len(text):
-        starts.append(at + 1)
+    while (space := _SPACE.search(text, starts[-1] + LEAF_CHARS)) and len(text) - space.end() > LEAF_CHARS // 2:
+        starts.append(space.end())
     return starts
 
 
@@ -40,9 +44,9 @@ def sum_tree(counts: list[int]) -> list[int]:
     return tree
 
 
-def touched(text: str, starts: list[int], edits: list[tuple[int, int, str]]) -> tuple[str, list[int], dict[int, str]]:
-    """The edited text, the new starts of its leaves, and the new text of each leaf that
-    changes. Where leaves grow together, the first takes all and the others are empty."""
+def touched(text: str, starts: list[int], edits: list[tuple[int, int, str]]) -> tuple[str, list[int], list[int | str]]:
+    """The edited text, the starts of its leaves, and per leaf its old number, or its text
+    if that has changed. Where leaves grow together, empty ones keep the others' places."""
     groups: list[list] = []  # first leaf, last leaf, edits
     done = 0
     for start, end, new in sorted(edits, key=lambda e: e[0]):  # insertions at one place keep their order
@@ -54,20 +58,39 @@ def touched(text: str, starts: list[int], edits: list[tuple[int, int, str]]) ->
             groups[-1][2].append((start, end, new))
         else:
             groups.append([first, last, [(start, end, new)]])
-    bounds, changed = [*starts, len(text)], {}
-    lengths = np.diff(bounds).tolist()
-    parts, at = [], 0
+    bounds = [*starts, len(text)]
+    leaves: list[int | str] = []
+    parts, old = [], 0  # old: first leaf that isn't taken over yet
     for first, last, own in groups:
         inside, here = [], bounds[first]
         for start, end, new in own:
             inside += [text[here:start], new]
             here = end
         whole = "".join([*inside, text[here:bounds[last + 1]]])
-        changed |= {first: whole, **dict.fromkeys(range(first + 1, last + 1), "")}
-        lengths[first:last + 1] = [len(whole), *[0] * (last - first)]
-        parts += [text[at:bounds[first]], whole]
-        at = bounds[last + 1]
-    return "".join([*parts, text[at:]]), [0, *np.cumsum(lengths[:-1]).tolist()], changed
+        cuts = leaf_starts(whole) if len(whole) > 2 * LEAF_CHARS else [0]
+        pieces = [whole[a:b] for a, b in zip(cuts, [*cuts[1:], len(whole)], strict=True)]
+        leaves += [*range(old, first), *pieces, *[""] * (last - first + 1 - len(pieces))]
+        parts += [text[bounds[old]:bounds[first]], whole]
+        old = last + 1
+    leaves += range(old, len(starts))
+    lengths = [len(leaf) if isinstance(leaf, str) else bounds[leaf + 1] - bounds[leaf] for leaf in leaves]
+    return "".join([*parts, text[bounds[old]:]]), [0, *np.cumsum(lengths[:-1], dtype=int).tolist()], leaves
+
+
+def with_counts(tree: list[int], leaves: list[int | str], counts: Iterator[int]) -> list[int]:
+    """``tree`` with new ``counts`` for the leaves that are given as text. Sums change
+    along the paths to these leaves; only if there are more leaves, all are added up."""
+    width = len(tree) // 2
+    if len(leaves) > width:
+        return sum_tree([next(counts) if isinstance(leaf, str) else tree[width + leaf] for leaf in leaves])
+    old = tree[width:]
+    for i, leaf in enumerate(leaves):
+        if leaf != i:
+            at, more = width + i, (next(counts) if isinstance(leaf, str) else old[leaf]) - old[i]
+            while at:
+                tree[at] += more
+                at //= 2
+    return tree
 
 
 def _count(encoder: TextEncoder, texts: list[str]) -> list[int]:
@@ -117,20 +140,16 @@ def apply_edits(docs: DataFrame, tokenizer: str, text: str = "text", edits: str
         for batch in _parts(batches, text):
             column = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
             texts, trees = column[text].to_pylist(), column["token_tree"].to_pylist()
-            starts, changes = column["leaf_starts"].to_pylist(), []
+            starts = column["leaf_starts"].to_pylist()
+            changes: dict[int, list[int | str]] = {}
             for i, asked in enumerate(column[edits].to_pylist()):
-                changes.append({})
                 if asked:
                     texts[i], starts[i], changes[i] = touched(texts[i] or "", starts[i], [(e["start"], e["end"], e["new"] or "") for e in asked])
-            counts = iter(_count(encoder, [t for c in changes for t in c.values()]))
-            for tree, change in zip(trees, changes, strict=True):
-                for leaf in change:
-                    at = len(tree) // 2 + leaf
-                    more = next(counts) - tree[at]
-                    while at:
-                        tree[at] += more
-                        at //= 2
+            new = {i: [leaf for leaf in leaves if isinstance(leaf, str)] for i, leaves in changes.items()}
+            counts = iter(_count(encoder, [leaf for leaves in new.values() for leaf in leaves]))
+            for i, leaves in changes.items():
+                trees[i] = with_counts(trees[i], leaves, counts)
             yield _with_columns(batch, {text: pa.array(texts, column[text].type), "leaf_starts": pa.array(starts, pa.list_(pa.int64())), "token_tree": pa.array(trees, pa.list_(pa.int64())),
-                                        "encoded_chars": pa.array([sum(map(len, c.values())) for c in changes], pa.int64())})
+                                        "encoded_chars": pa.array([sum(map(len, new.get(i, ()))) for i in range(len(texts))], pa.int64())})
 
     return over_batches(docs, step, StructType([*docs.schema.fields, StructField("encoded_chars", LongType())]))
