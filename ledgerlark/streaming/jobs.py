@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerlark.plans import balance, bond, gold, listing, rates
 from ledgerlark.plans.common import ts_lit
-from ledgerlark.sources.tables import Warehouse
+from ledgerlark.sources.tables import Warehouse, is_folder
 from ledgerlark.sources.workbook import decode_workbooks, workbook_files
 
 STAMP_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("stamp", T.TimestampType())])
@@ -211,6 +211,13 @@ def _source(data_dir: str, name: str) -> Source:
     return Source(data_dir, f"{name}.parquet")
 
 
+def _table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
+    """Input table ``name`` as a stream source, be it stored as one file or as a
+    folder of part files."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return Source(path, "*") if is_folder(spark, path) else Source(data_dir, f"{name}.parquet")
+
+
 def gold_quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, cp = _setup(spark, "gold-stream")
     return gold_quote_stream(spark, _source(data_dir, "gold_pages"), wh, cp)
@@ -237,4 +244,4 @@ def balance_file_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, cp = _setup(spark, "balance-stream")
     grid = read_table(spark, data_dir, "sheet_rows", balance.GRID_COLUMNS)
     ledger = read_table(spark, data_dir, "file_ledger")
-    return balance_file_stream(spark, _source(data_dir, "drive_files"), grid, wh, cp, ledger_seed=ledger)
+    return balance_file_stream(spark, _table_source(spark, data_dir, "drive_files"), grid, wh, cp, ledger_seed=ledger)
