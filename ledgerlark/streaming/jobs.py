@@ -225,7 +225,7 @@ def gold_quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bond_quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, cp = _setup(spark, "bond-stream")
-    return bond_quote_stream(spark, _source(data_dir, "bond_pages"), wh, cp)
+    return bond_quote_stream(spark, _table_source(spark, data_dir, "bond_pages"), wh, cp)
 
 
 def rate_doc_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

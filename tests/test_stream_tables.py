@@ -4,13 +4,14 @@ import os
 
 import pytest
 
-from ledgerlark.plans import balance
+from ledgerlark.plans import balance, bond
 from ledgerlark.streaming import jobs
 
 # per stream: its job, the batch job that gives the same rows, the table it reads as a
 # stream, the tables it reads besides, and the column with the time of the load
 STREAMS = {
     "balance_file": (jobs.balance_file_stream_job, balance.balance_landing_load_job, "drive_files", ["sheet_rows", "file_ledger"], "created_date"),
+    "bond_quote": (jobs.bond_quote_stream_job, bond.bond_yield_load_job, "bond_pages", [], "etl_timestamp"),
 }
 
 
