@@ -220,7 +220,7 @@ def _table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
 
 def gold_quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, cp = _setup(spark, "gold-stream")
-    return gold_quote_stream(spark, _source(data_dir, "gold_pages"), wh, cp)
+    return gold_quote_stream(spark, _table_source(spark, data_dir, "gold_pages"), wh, cp)
 
 
 def bond_quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

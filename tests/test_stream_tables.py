@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlark.plans import balance, bond
+from ledgerlark.plans import balance, bond, gold
 from ledgerlark.streaming import jobs
 
 # per stream: its job, the batch job that gives the same rows, the table it reads as a
@@ -12,6 +12,7 @@ from ledgerlark.streaming import jobs
 STREAMS = {
     "balance_file": (jobs.balance_file_stream_job, balance.balance_landing_load_job, "drive_files", ["sheet_rows", "file_ledger"], "created_date"),
     "bond_quote": (jobs.bond_quote_stream_job, bond.bond_yield_load_job, "bond_pages", [], "etl_timestamp"),
+    "gold_quote": (jobs.gold_quote_stream_job, gold.gold_price_load_job, "gold_pages", [], "ngay_update"),
 }
 
 
