@@ -235,7 +235,7 @@ def rate_doc_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_page_stream_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     wh, cp = _setup(spark, "listing-stream")
-    return listing_page_stream(spark, _source(data_dir, "listing_pages"), wh, cp, prefix)
+    return listing_page_stream(spark, _table_source(spark, data_dir, "listing_pages"), wh, cp, prefix)
 
 
 def balance_file_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
