@@ -207,10 +207,6 @@ def _setup(spark: SparkSession, label: str) -> tuple[Warehouse, str]:
     return wh, f"{wh.root}/_checkpoint"
 
 
-def _source(data_dir: str, name: str) -> Source:
-    return Source(data_dir, f"{name}.parquet")
-
-
 def _table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
     """Input table ``name`` as a stream source, be it stored as one file or as a
     folder of part files."""
@@ -230,7 +226,7 @@ def bond_quote_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_doc_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, cp = _setup(spark, "rate-stream")
-    return rate_doc_stream(spark, _source(data_dir, "rate_docs"), wh, cp)
+    return rate_doc_stream(spark, _table_source(spark, data_dir, "rate_docs"), wh, cp)
 
 
 def listing_page_stream_job(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:

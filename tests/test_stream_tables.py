@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlark.plans import balance, bond, gold, listing
+from ledgerlark.plans import balance, bond, gold, listing, rates
 from ledgerlark.streaming import jobs
 
 # per stream: its job, the batch job that gives the same rows, the table it reads as a
@@ -14,6 +14,7 @@ STREAMS = {
     "bond_quote": (jobs.bond_quote_stream_job, bond.bond_yield_load_job, "bond_pages", [], "etl_timestamp"),
     "gold_quote": (jobs.gold_quote_stream_job, gold.gold_price_load_job, "gold_pages", [], "ngay_update"),
     "listing_page": (jobs.listing_page_stream_job, listing.listing_staging_load_job, "listing_pages", [], "date_update"),
+    "rate_doc": (jobs.rate_doc_stream_job, rates.exchange_rate_load_job, "rate_docs", [], "etl_date"),
 }
 
 
