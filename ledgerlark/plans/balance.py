@@ -125,11 +125,8 @@ def sheet_body(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataF
     columns of ``sheet_rows`` and ``headers`` stay."""
     if headers is None:
         headers = header_rows(sheet_rows)
-    rows = sheet_rows.join(headers, on=["file_id", "sheet_idx"], how="inner").where(
-        F.col("row_idx") > F.col("header_row")
-    )
-    extra = [c for c in rows.columns if c not in [*GRID_COLUMNS, "header_row"]]
-    return rows.select(
+    extra = [c for c in sheet_rows.columns if c not in GRID_COLUMNS]
+    rows = sheet_rows.select(
         "file_id",
         "source_name",
         "sheet_idx",
@@ -140,6 +137,9 @@ def sheet_body(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataF
         F.get(F.col("cells"), 3).alias("opening"),
         *extra,
     )
+    # one header row per sheet is little to look up, so the sheet rows needn't be sorted
+    rows = rows.join(headers.hint("shuffle_hash"), on=["file_id", "sheet_idx"], how="inner").where(F.col("row_idx") > F.col("header_row"))
+    return rows.select("file_id", "source_name", *[c for c in rows.columns if c not in ("file_id", "source_name", "header_row")])
 
 
 def _parsed(body: DataFrame) -> DataFrame:

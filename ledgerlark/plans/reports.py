@@ -7,7 +7,7 @@ map-side partial aggregation; dimension joins are on small derived tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.operators import dedup_first
@@ -97,43 +97,50 @@ def amount_quantiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def parent_code(code):
-    """Parent line of a three-digit balance-sheet code: ``111`` rolls up into
-    ``110`` and ``110`` into ``100``; a code ending in ``00`` is a top line."""
-    n = code.try_cast("int")
-    return (
-        F.when(~code.rlike(r"\A[0-9]{3}\z"), F.lit(None))
-        .when(n % 10 != 0, n - n % 10)
-        .when(n % 100 != 0, n - n % 100)
-    )
-
-
 def rollup_check(lines: DataFrame) -> DataFrame:
     """Per sheet, period and parent line: the parent's amounts beside the sums
-    of its direct child lines, level by level (``111`` -> ``110`` -> ``100``),
-    and whether they agree. Lines of one sheet are summed only within that
-    sheet, so different companies are never mixed."""
-    sheet = ["file_id", "sheet_idx", "period"]
-    x = dedup_first(lines, [*sheet, "code"], ["row_idx"])  # a repeated line counts once
-    # every line stands for itself, and as a child for the line above it
-    roles = F.array(F.struct(F.col("code").try_cast("int").alias("parent"), F.lit(True).alias("own")), F.struct(parent_code(F.col("code")).alias("parent"), F.lit(False).alias("own")))
-    x = x.select(*sheet, "row_idx", "end_of_period", "begin_of_period", F.inline(roles)).where("parent IS NOT NULL")
-    child = ~F.col("own")
-    j = x.groupBy(*sheet, "parent").agg(
-        F.min(F.when(F.col("own"), F.struct("row_idx", "end_of_period", "begin_of_period"))).alias("line"),
-        F.count_if(child).alias("n_children"),
-        F.sum(F.when(child, F.col("end_of_period"))).alias("children_end"),
-        F.sum(F.when(child, F.col("begin_of_period"))).alias("children_begin"),
+    of its direct child lines, level by level, and whether they agree. A
+    three-digit code rolls up into the next round one: ``111`` into ``110``,
+    ``110`` and ``101`` into ``100``; a code ending in ``00`` is a top line.
+    Lines of one sheet are summed only within that sheet, so different
+    companies are never mixed.
+
+    The keys go from sheet to line, so one sort of the lines serves every step."""
+    ten = ["file_id", "sheet_idx", "period", "hundred", "ten"]
+    n = F.col("code").try_cast("int")
+    x = lines.where(n.between(0, 999)).withColumns({"hundred": F.floor(n / 100).cast("int"), "ten": F.floor(n / 10).cast("int")})
+    x = dedup_first(x.select(*ten, "code", "row_idx", "end_of_period", "begin_of_period"), [*ten, "code"], ["row_idx"])  # a repeated line counts once
+    is_round, is_child = n % 10 == 0, F.col("code").rlike(r"\A[0-9]{3}\z")
+    unit, amounts = is_child & ~is_round, F.struct("end_of_period", "begin_of_period")
+    x = x.groupBy(*ten).agg(
+        F.min(F.when(is_round, F.struct("row_idx", "end_of_period", "begin_of_period"))).alias("line"),
+        F.max(F.when(is_round & is_child & (n % 100 != 0), amounts)).alias("child"),
+        F.count_if(unit).alias("n_units"),
+        F.sum(F.when(unit, F.col("end_of_period"))).alias("units_end"),
+        F.sum(F.when(unit, F.col("begin_of_period"))).alias("units_begin"),
     )
-    j = j.where("line IS NOT NULL AND n_children > 0").withColumns({"parent_end": F.col("line.end_of_period"), "parent_begin": F.col("line.begin_of_period")})
-    level = F.when(F.col("parent") % 100 == 0, F.lit(1)).otherwise(F.lit(2))
+    top, block = F.col("ten") % 10 == 0, Window.partitionBy(*ten[:-1])
+
+    def children(amount: str) -> Column:
+        units, tens = F.col(f"units_{amount}"), F.when(top, F.sum(f"child.{amount}_of_period").over(block))
+        return F.coalesce(units + tens, units, tens)
+
+    x = x.withColumns(
+        {
+            "n_children": F.col("n_units") + F.when(top, F.count("child").over(block)).otherwise(0),
+            "children_end": children("end"),
+            "children_begin": children("begin"),
+            "parent_end": F.col("line.end_of_period"),
+            "parent_begin": F.col("line.begin_of_period"),
+        }
+    ).where("line IS NOT NULL AND n_children > 0")
     ok = F.col("parent_end").eqNullSafe(F.col("children_end")) & F.col("parent_begin").eqNullSafe(F.col("children_begin"))
-    return j.select(
+    return x.select(
         "file_id",
         "sheet_idx",
         "period",
-        F.col("parent").alias("parent_code"),
-        level.alias("level"),
+        (F.col("ten") * 10).alias("parent_code"),
+        F.when(top, 1).otherwise(2).alias("level"),
         "n_children",
         "parent_end",
         "children_end",
