company_balance_history: move balance lines once instead of three times

Symptom: company_balance_history wrote and read 542 MB of shuffle data over 2.0 million sheet rows.
Evidence: after the lines are parsed, each of three steps moved and sorted all of them again: by file, by modified time and by line.
Fix: rows are moved once, by company, period and code, and sorted once in an order that serves all three steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1188 -> 923 s, shuffle 5.02 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.79 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 4188 -> 4082 s, shuffle 36.01 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 4.46 GB, longest task 48 -> 64 s, peak JVM execution memory of a task 260 -> 117 MB; with hot keys, at 1 GB of input CPU 1256 -> 859 s, shuffle 5.34 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.80 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -63,8 +63,11 @@ def balance_mart(lines: DataFrame) -> DataFrame:
 
 def balance_history(lines: DataFrame) -> DataFrame:
     """Every version of each line, as files reported it one after another. A version
-    holds from the time of the file that brought its amounts until other amounts came."""
-    per_file = dedup_first(lines, [*KEY, "file_id"], ["sheet_idx", "row_idx"])
+    holds from the time of the file that brought its amounts until other amounts came.
+
+    Every step looks at one company, period and code, so rows are moved once, by these. A
+    file has one modified time; grouping by it too sorts rows as all later steps need them."""
+    per_file = dedup_first(lines.repartition(*KEY), [*KEY, "modified_time", "file_id"], ["sheet_idx", "row_idx"])
     reports = dedup_latest(per_file, [*KEY, "modified_time"], ["file_id"])
     order = Window.partitionBy(*KEY).orderBy("modified_time")
     amounts = F.struct("closing", "opening")
