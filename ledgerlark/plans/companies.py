@@ -49,8 +49,9 @@ def sheet_heads(sheet_rows: DataFrame) -> DataFrame:
 def company_lines(sheet_rows: DataFrame, drive_files: DataFrame) -> DataFrame:
     """Balance lines of all listed workbooks with an amount other than 0, each with its
     sheet's company and the file's modified time. Sheets without a company have none."""
-    grid = sheet_rows.select(*GRID_COLUMNS).join(file_listing(drive_files).select("file_id", "modified_time"), "file_id")
-    lines = balance_lines(sheet_body(grid, sheet_heads(grid)))
+    # The listing joins the heads, one row per sheet, so that sheet rows are moved for one join only.
+    heads = sheet_heads(sheet_rows).join(file_listing(drive_files).select("file_id", "modified_time"), "file_id")
+    lines = balance_lines(sheet_body(sheet_rows.select(*GRID_COLUMNS), heads))
     some = (F.coalesce("end_of_period", F.lit(0)) != 0) | (F.coalesce("begin_of_period", F.lit(0)) != 0)
     return lines.where(some).select(*KEY, "account_name", F.col("end_of_period").alias("closing"), F.col("begin_of_period").alias("opening"), "file_id", "modified_time", "sheet_idx", "row_idx")
 
