market_monthly_report: read bare table tags of a page without a search for attributes

Symptom: most of market_monthly_report's task time goes into reading bond pages in Python.
Evidence: a profile of the bond page reader shows the standard HTML parser on top; it searches each cell and row tag for attributes and counts lines that nothing asks for.
Fix: cell and row tags without attributes are taken as they are and lines aren't counted; everything else is left to the standard parser, for all page queries.
Effect: at 1 GB of input CPU 1655 -> 1071 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5880 -> 4394 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1491 -> 928 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -85,12 +85,38 @@ class Element:
         return "".join(s.strip() for s in self.strings() if s.strip())
 
 
+# A page of tables is mostly cells and rows whose tags have no attributes.
+BARE_STARTS = {"<td>": "td", "<tr>": "tr"}
+BARE_ENDS = {"</td>": "td", "</tr>": "tr"}
+
+
 class _TreeBuilder(HTMLParser):
+    """Builds the tree. Three steps of the standard parser are cut short where their
+    outcome is known, as they take most of a page's time; all else is left to it."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("[document]", {})
         self.open: list[Element] = [self.root]
 
+    def updatepos(self, i, j):
+        """No line numbers are kept, since nothing asks for them."""
+        return j
+
+    def parse_starttag(self, i):
+        tag = BARE_STARTS.get(self.rawdata[i : i + 4])
+        if tag is None:
+            return super().parse_starttag(i)
+        self.handle_starttag(tag, [])
+        return i + 4
+
+    def parse_endtag(self, i):
+        tag = BARE_ENDS.get(self.rawdata[i : i + 5])
+        if tag is None or self.cdata_elem is not None:  # text of a script is no tag
+            return super().parse_endtag(i)
+        self.handle_endtag(tag)
+        return i + 5
+
     def handle_starttag(self, tag, attrs):
         el = Element(tag, dict(attrs))
         self.open[-1].children.append(el)

@@ -4,11 +4,12 @@ over the stored sf0.01 pages."""
 import datetime as dt
 import random
 import re
+from html.parser import HTMLParser
 
 import pytest
 
 from ledgerlark.plans import bond, gold, listing
-from ledgerlark.sources.html import bond_table_rows, gold_table_rows, listing_block_rows, page_link_texts
+from ledgerlark.sources.html import _TreeBuilder, bond_table_rows, gold_table_rows, listing_block_rows, page_link_texts
 from ledgerlark.sources.tables import read_table
 
 GOLD_PAGE = """<html><body>
@@ -26,6 +27,34 @@ GOLD_PAGE = """<html><body>
 </body></html>"""
 
 
+class StandardSteps(_TreeBuilder):
+    updatepos, parse_starttag, parse_endtag = HTMLParser.updatepos, HTMLParser.parse_starttag, HTMLParser.parse_endtag
+
+
+def tree(builder, body):
+    b = builder()
+    b.feed(body)
+    b.close()
+    shown = lambda e: e if isinstance(e, str) else (e.tag, e.attrs, [shown(c) for c in e.children])
+    return shown(b.root)
+
+
+def test_bare_cells_need_no_search_for_attributes(monkeypatch):
+    seen, step = [], HTMLParser.parse_starttag
+    monkeypatch.setattr(HTMLParser, "parse_starttag", lambda self, i: seen.append(self.rawdata[i : i + 4]) or step(self, i))
+    tree(_TreeBuilder, "<table><tr><td>1</td><td class='a'>2</td></tr></table>")
+    assert seen == ["<tab", "<td "]
+
+
+def test_tree_is_that_of_the_standard_steps():
+    """Made-up pages of tags in any order, many of them broken."""
+    parts = ["<td>", "</td>", "<tr>", "</tr>", "<TD>", "</TD >", "<td", "<td/>", "</td", "<td a='>'>", "<script>", "</script>", "<!-- ", " -->", "<", "&amp;", "&", "x\n", "<table id=t>", "</table>", "<br>"]
+    pick = random.Random(5)
+    for _ in range(3000):
+        body = "".join(pick.choices(parts, k=pick.randint(1, 25)))
+        assert tree(_TreeBuilder, body) == tree(StandardSteps, body), body
+
+
 def test_gold_walker():
     rows = gold_table_rows(GOLD_PAGE)
     assert [r[0] for r in rows] == [1, 3, 4]
